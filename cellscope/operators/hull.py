@@ -9,11 +9,17 @@ reliably.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship this module's code with the tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCALE = 1_000_000_000
 CHUNK_POINTS = 50_000
