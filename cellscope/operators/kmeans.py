@@ -35,7 +35,7 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
     pts = points.select(*kk, F.col(x).alias("px"), F.col(y).alias("py"), kcol.alias("k_req"))
     sizes = pts.groupBy(*kk).agg(F.count(F.lit(1)).alias("n_pts"), F.max("k_req").alias("k_req"))
     sizes = sizes.select(*kk, F.least(F.col("k_req"), F.col("n_pts")).cast("int").alias("kk"))
-    pts = pts.drop("k_req").join(sizes, kk).checkpoint(eager=True)
+    pts = pts.drop("k_req").join(sizes.hint("shuffle_hash"), kk).checkpoint(eager=True)
     max_k = sizes.agg(F.max("kk")).first()[0] or 0
 
     # Farthest-first seeding.
@@ -55,7 +55,7 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
                 .drop("sx", "sy").checkpoint(eager=True))
 
     def assign(cent: DataFrame) -> DataFrame:
-        return (pts.join(cent, kk)
+        return (pts.join(cent.hint("shuffle_hash"), kk)
                 .withColumn("d2", _d2(F.col("px"), F.col("py"), F.col("cx"), F.col("cy")))
                 .groupBy(*kk, "px", "py").agg(F.min(F.struct("d2", "c")).alias("m"))
                 .select(*kk, "px", "py", F.col("m.c").alias("c")))
@@ -67,7 +67,7 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
                    .select(*kk, "c", F.coalesce("mx", "cx").alias("cx"), F.coalesce("my", "cy").alias("cy"))
                    .checkpoint(eager=True))
         nxt = assign(centres).checkpoint(eager=True)
-        changed = (nxt.join(assigned.withColumnRenamed("c", "old"), kk + ["px", "py"])
+        changed = (nxt.join(assigned.withColumnRenamed("c", "old").hint("shuffle_hash"), kk + ["px", "py"])
                    .filter(F.col("c") != F.col("old")).limit(1).count())
         assigned = nxt
         if changed == 0:

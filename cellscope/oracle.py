@@ -1,5 +1,132 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can
-state; tests compare the Spark jobs with it.  Tables are views named after
-the Parquet files."""
+state; the test suite compares the Spark jobs with it.  Tables are views
+named after the Parquet files.  Timestamps are naive wall-clock values."""
 
-ORACLE_SQL: dict[str, str] = {}
+# Load counters with NaN and infinities as null, and the high-load flag.
+_LOAD = """
+  SELECT enbid, cellid,
+         CASE WHEN isnan(pdcp_up_flow) OR isinf(pdcp_up_flow) THEN NULL ELSE pdcp_up_flow END AS pdcp_up_flow,
+         CASE WHEN isnan(pdcp_down_flow) OR isinf(pdcp_down_flow) THEN NULL ELSE pdcp_down_flow END AS pdcp_down_flow,
+         CASE WHEN isnan(prb_percent) OR isinf(prb_percent) THEN NULL ELSE prb_percent END AS prb_percent
+  FROM cell_load
+"""
+
+_HIGH = ("coalesce(pdcp_up_flow > 20 AND pdcp_down_flow > 80 AND prb_percent > 7, false)")
+
+# Cells with NaN/infinite coordinates and empty strings normalised to null.
+_CELLS = """
+  SELECT enbid, cellid, nullif(cellname, '') AS cellname, freq_id,
+         CASE WHEN isnan(lng) OR isinf(lng) THEN NULL ELSE lng END AS lng,
+         CASE WHEN isnan(lat) OR isinf(lat) THEN NULL ELSE lat END AS lat,
+         nullif(scene, '') AS scene, nullif(indoor, '') AS indoor
+  FROM cells
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "list_cities": "SELECT DISTINCT city FROM cell_catalog WHERE city IS NOT NULL",
+    "all_cells": "SELECT DISTINCT enbid, cellid, cellname FROM cell_catalog",
+    "city_cells": """
+        SELECT city, enbid, cellid, cellname,
+               CAST(row_number() OVER (PARTITION BY city ORDER BY enbid, cellid, cellname NULLS FIRST) AS INTEGER) AS rank
+        FROM (SELECT DISTINCT city, enbid, cellid, cellname FROM cell_catalog WHERE city IS NOT NULL)""",
+    "facet_values": """
+        SELECT 'scene' AS facet, '全部' AS value UNION
+        SELECT 'freq_id', '全部' UNION
+        SELECT DISTINCT 'scene', scene FROM cell_catalog WHERE scene IS NOT NULL AND freq_id IS NOT NULL UNION
+        SELECT DISTINCT 'freq_id', CAST(freq_id AS VARCHAR) FROM cell_catalog WHERE scene IS NOT NULL AND freq_id IS NOT NULL""",
+    "history_in_period": """
+        SELECT * FROM diagnosis_history
+        WHERE finish_time > TIMESTAMP '2018-08-01 00:00:00' AND finish_time < TIMESTAMP '2018-08-15 00:00:00'""",
+    "history_prefix_search": """
+        SELECT * FROM diagnosis_history
+        WHERE starts_with(lower(CAST(enbid AS VARCHAR)), '5600') OR coalesce(starts_with(lower(cellname), '5600'), false)""",
+    "history_contains_search": """
+        SELECT * FROM diagnosis_history
+        WHERE contains(lower(CAST(enbid AS VARCHAR)), '体育') OR coalesce(contains(lower(cellname), '体育'), false)""",
+    "history_facet_match": "SELECT * FROM diagnosis_history WHERE indoor = '否' AND scene = '市区'",
+    "history_search_count": """
+        SELECT count(*) AS total FROM diagnosis_history
+        WHERE (starts_with(lower(CAST(enbid AS VARCHAR)), '56') OR coalesce(starts_with(lower(cellname), '56'), false))
+          AND finish_time > TIMESTAMP '2018-07-01 00:00:00' AND finish_time < TIMESTAMP '2018-09-01 00:00:00'
+          AND city IS NOT NULL AND indoor = '否'""",
+    "runs_with_state": """
+        SELECT r.id, r.task_id, r.create_date, coalesce(s.status, 'UNKNOWN') AS status, s.date_done
+        FROM runs r LEFT JOIN run_state s ON r.task_id = s.task_id""",
+    "run_report": """
+        SELECT r.id, r.task_id, r.name, r.create_date, coalesce(s.status, 'UNKNOWN') AS status,
+               coalesce(s.status, '') = 'STARTED' AS can_stop,
+               CASE WHEN s.status = 'STARTED'
+                    THEN CAST(date_diff('second', r.create_date, TIMESTAMP '2018-10-01 00:00:00') AS DOUBLE)
+                    ELSE r.runtime END AS duration_s,
+               CASE WHEN s.status = 'STARTED' THEN s.stage1_pct ELSE 100 END AS stage1_pct,
+               CASE WHEN s.status = 'STARTED' THEN s.stage2_pct ELSE 100 END AS stage2_pct
+        FROM runs r LEFT JOIN run_state s ON r.task_id = s.task_id""",
+    "newest_runs": """
+        SELECT id, name, create_date,
+               CAST(row_number() OVER (ORDER BY create_date DESC, id DESC) AS INTEGER) AS rank
+        FROM runs""",
+    "high_load_cells": f"""
+        SELECT enbid, cellid, count(*) AS n_high_rows,
+               EXISTS (SELECT 1 FROM cells c WHERE c.enbid = h.enbid AND c.cellid = h.cellid) AS in_inventory
+        FROM (SELECT DISTINCT * FROM ({_LOAD}) WHERE {_HIGH}) h
+        GROUP BY enbid, cellid""",
+    "load_cell_load": f"SELECT *, {_HIGH} AS is_high_load FROM ({_LOAD})",
+    "load_cells": _CELLS,
+    "cells_with_load": f"""
+        SELECT c.*, l.pdcp_up_flow, l.pdcp_down_flow, l.prb_percent, {_HIGH} AS is_high_load
+        FROM (SELECT DISTINCT * FROM ({_CELLS})) c
+        LEFT JOIN (SELECT DISTINCT * FROM ({_LOAD})) l ON c.enbid = l.enbid AND c.cellid = l.cellid""",
+    "repeat_busy_cells": """
+        SELECT enbid, cellid, count(DISTINCT finish_time) AS n_runs, count(*) AS n_rows,
+               min(finish_time) AS first_seen, max(finish_time) AS last_seen
+        FROM diagnosis_history GROUP BY enbid, cellid HAVING count(DISTINCT finish_time) >= 3""",
+    "catalog_from_results": """
+        SELECT DISTINCT city, enbid, cellid, cellname, freq_id, scene, indoor FROM diagnosis_history""",
+    "unseen_cells": """
+        SELECT DISTINCT city, enbid, cellid, cellname, freq_id, scene, indoor FROM diagnosis_history h
+        WHERE NOT EXISTS (SELECT 1 FROM cell_catalog c WHERE c.enbid = h.enbid AND c.cellid = h.cellid)""",
+    "scan_mr_period": """
+        SELECT enb_id AS enbid,
+               CASE WHEN regexp_full_match(trim(cell_no), '[+-]?[0-9]+') THEN TRY_CAST(trim(cell_no) AS INTEGER) END AS cellid,
+               start_time, longitude AS lng, latitude AS lat
+        FROM mr_samples
+        WHERE year = 2018 AND month = 8 AND day = 1 AND hour = 11
+          AND longitude IS NOT NULL AND latitude IS NOT NULL""",
+    "cell_centroids": """
+        SELECT enbid, cellid, count(*) AS n_samples, avg(lng) AS lng, avg(lat) AS lat FROM (
+          SELECT enb_id AS enbid,
+                 CASE WHEN regexp_full_match(trim(cell_no), '[+-]?[0-9]+') THEN TRY_CAST(trim(cell_no) AS INTEGER) END AS cellid,
+                 longitude AS lng, latitude AS lat
+          FROM mr_samples
+          WHERE year = 2018 AND month = 8 AND day = 1 AND hour = 11
+            AND longitude IS NOT NULL AND latitude IS NOT NULL)
+        WHERE enbid IS NOT NULL AND cellid IS NOT NULL
+        GROUP BY enbid, cellid""",
+    "drilldown_points": """
+        SELECT m.enbid, m.cellid, m.lng, m.lat, count(*) AS n_samples FROM (
+          SELECT enb_id AS enbid,
+                 CASE WHEN regexp_full_match(trim(cell_no), '[+-]?[0-9]+') THEN TRY_CAST(trim(cell_no) AS INTEGER) END AS cellid,
+                 mr_longitude AS lng, mr_latitude AS lat
+          FROM mr_samples
+          WHERE year = 2018 AND month = 8 AND day = 2
+            AND mr_longitude IS NOT NULL AND mr_latitude IS NOT NULL) m
+        WHERE EXISTS (SELECT 1 FROM cell_catalog c WHERE c.enbid = m.enbid AND c.cellid = m.cellid)
+        GROUP BY m.enbid, m.cellid, m.lng, m.lat""",
+    "history_action_summary": """
+        SELECT city, action, count(*) AS n_rows, count(DISTINCT (enbid, cellid)) AS n_cells FROM (
+          SELECT city, enbid, cellid,
+                 CASE WHEN result IS NULL OR trim(result) = 'null' THEN 'NO_SAMPLES'
+                      WHEN starts_with(t, '优化方法负载均衡') THEN 'LOAD_BALANCE'
+                      WHEN starts_with(t, '原站点扩载频') THEN 'ADD_CARRIER'
+                      WHEN starts_with(t, '新增室分系统') THEN 'INDOOR_SYSTEM'
+                      WHEN starts_with(t, '优先考虑优化手段') THEN 'OPTIMIZE_FIRST'
+                      WHEN starts_with(t, '建站点为') THEN 'NEW_SITE'
+                      WHEN starts_with(t, '新增L800M小区') THEN 'NEW_L800_CELL'
+                      WHEN starts_with(t, '用1.8G或者2.1G吸收') THEN 'OFFLOAD_HIGH_BAND'
+                      ELSE 'OTHER' END AS action
+          FROM (SELECT *, CASE WHEN json_valid(result) AND json_type(result) = 'VARCHAR' THEN json_extract_string(result, '$')
+                               WHEN json_valid(result) AND json_type(result) = 'ARRAY' THEN json_extract_string(result, '$[0]')
+                          END AS t
+                FROM diagnosis_history))
+        GROUP BY city, action""",
+}
