@@ -130,3 +130,97 @@ ORACLE_SQL: dict[str, str] = {
                 FROM diagnosis_history))
         GROUP BY city, action""",
 }
+
+# Typed requests of accepted upload files.
+_BAD_VALUES = """
+  SELECT file, row_no, CAST(col_no AS INTEGER) AS col_no,
+         CASE WHEN v IS NULL OR trim(v, ' ') = '' THEN 'empty' ELSE 'not_numeric' END AS reason
+  FROM (SELECT file, row_no, name, col_no, "values"[col_no] AS v
+        FROM (SELECT file, row_no, "values", unnest(header) AS name,
+                     generate_subscripts(header, 1) AS col_no FROM request_rows))
+  WHERE name IN ('enbid', 'cellid')
+    AND (v IS NULL OR trim(v, ' ') = ''
+         OR NOT regexp_full_match(trim(v, ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'))
+"""
+
+_ACCEPTED_FILES = f"""
+  SELECT file FROM request_rows GROUP BY file
+  HAVING bool_and(list_has_all(header, ['province', 'city', 'enbid', 'cellid', 'cellname']))
+     AND file NOT IN (SELECT file FROM ({_BAD_VALUES}))
+"""
+
+
+def _key(name: str) -> str:
+    v = f"trim(\"values\"[list_position(header, '{name}')], ' ')"
+    return (f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+\\.?0*|\\.0+)') "
+            f"THEN TRY_CAST(CASE WHEN regexp_replace({v}, '\\.0*$', '') IN ('', '+', '-') THEN '0' "
+            f"ELSE regexp_replace({v}, '\\.0*$', '') END AS INTEGER) END")
+
+
+_REQUESTS = f"""
+  SELECT file, row_no, "values"[list_position(header, 'province')] AS province,
+         "values"[list_position(header, 'city')] AS city,
+         {_key('enbid')} AS enbid, {_key('cellid')} AS cellid,
+         "values"[list_position(header, 'cellname')] AS cellname
+  FROM request_rows WHERE file IN ({_ACCEPTED_FILES})
+"""
+
+
+def _haversine(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
+    return (f"2.0 * asin(sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lng2}) - radians({lng1})) / 2), 2)))"
+            f" * 6371.393 * 1000.0")
+
+
+def _pairs(sources: str, rounded: bool) -> str:
+    if rounded:
+        nb_lng, nb_lat = "round(c.lng, 6)", "round(c.lat, 6)"
+        dist = f"round({_haversine('round(s.lng, 6)', 'round(s.lat, 6)', nb_lng, nb_lat)}, 2)"
+    else:
+        nb_lng, nb_lat = "c.lng", "c.lat"
+        dist = _haversine("s.lng", "s.lat", "c.lng", "c.lat")
+    return f"""
+  SELECT * FROM (
+    SELECT s.enbid, s.cellid, s.lng, s.lat, c.enbid AS nb_enbid, c.cellid AS nb_cellid,
+           c.cellname AS nb_cellname, c.freq_id AS nb_freq_id, {nb_lng} AS nb_lng, {nb_lat} AS nb_lat,
+           {dist} AS distance_m, {_HIGH} AS nb_high_load
+    FROM ({sources}) s
+    JOIN (SELECT DISTINCT * FROM ({_CELLS}) WHERE lng IS NOT NULL AND lat IS NOT NULL) c
+      ON s.enbid <> c.enbid
+    LEFT JOIN (SELECT DISTINCT * FROM ({_LOAD})) l ON c.enbid = l.enbid AND c.cellid = l.cellid)
+  WHERE distance_m < 300
+"""
+
+
+_REQUEST_SOURCES = f"""
+  SELECT DISTINCT enbid, cellid, lng, lat FROM ({_CELLS}) c
+  WHERE lng IS NOT NULL AND lat IS NOT NULL
+    AND EXISTS (SELECT 1 FROM ({_REQUESTS}) r WHERE r.enbid = c.enbid AND r.cellid = c.cellid)
+"""
+
+_CATALOG_SOURCES = f"""
+  SELECT DISTINCT enbid, cellid, lng, lat FROM ({_CELLS}) c
+  WHERE lng IS NOT NULL AND lat IS NOT NULL
+    AND EXISTS (SELECT 1 FROM cell_catalog k WHERE k.enbid = c.enbid AND k.cellid = c.cellid)
+"""
+
+ORACLE_SQL.update({
+    "request_invalid_values": f"""
+        SELECT file, row_no, col_no, 'R' || row_no || 'C' || col_no AS ref, reason FROM ({_BAD_VALUES})""",
+    "accepted_requests": _REQUESTS,
+    "stage_request_table": f"SELECT province, city, enbid, cellid FROM ({_REQUESTS})",
+    "neighbor_pairs": _pairs(_REQUEST_SOURCES, rounded=True),
+    "neighbor_pairs_exact": _pairs(_CATALOG_SOURCES, rounded=False),
+    "unknown_requested_cells": f"""
+        SELECT enbid, cellid, count(*) AS n_requests, count(DISTINCT file) AS n_files FROM ({_REQUESTS}) r
+        WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE c.enbid = r.enbid AND c.cellid = r.cellid)
+        GROUP BY enbid, cellid""",
+    "samples_by_request": f"""
+        SELECT r.file, r.row_no, r.enbid, r.cellid, count(m.enb_id) AS n_samples
+        FROM ({_REQUESTS}) r LEFT JOIN (
+          SELECT enb_id,
+                 CASE WHEN regexp_full_match(trim(cell_no), '[+-]?[0-9]+') THEN TRY_CAST(trim(cell_no) AS INTEGER) END AS cellid
+          FROM mr_samples WHERE year = 2018 AND month = 8 AND day = 1 AND hour = 11) m
+          ON m.enb_id = r.enbid AND m.cellid = r.cellid
+        GROUP BY r.file, r.row_no, r.enbid, r.cellid""",
+})
