@@ -224,3 +224,24 @@ ORACLE_SQL.update({
           ON m.enb_id = r.enbid AND m.cellid = r.cellid
         GROUP BY r.file, r.row_no, r.enbid, r.cellid""",
 })
+
+_REQ_ATTRS = f"""
+  SELECT r.file, r.row_no, r.province, r.city, r.enbid, r.cellid, c.cellname, c.freq_id, c.lng, c.lat,
+         c.scene, c.indoor, c.enbid IS NOT NULL AS cell_found
+  FROM ({_REQUESTS}) r
+  LEFT JOIN (SELECT DISTINCT * FROM ({_CELLS})) c ON r.enbid = c.enbid AND r.cellid = c.cellid
+"""
+
+ORACLE_SQL.update({
+    "requests_with_attributes": _REQ_ATTRS,
+    "neighbor_flags": f"""
+        SELECT a.file, a.row_no, a.enbid, a.cellid, a.cellname, a.freq_id, a.lng, a.lat, a.scene, a.indoor,
+               CAST(count(p.nb_enbid) AS INTEGER) AS n_neighbors,
+               coalesce(bool_or(p.nb_high_load), false) AS any_high_load,
+               NOT coalesce(bool_or(p.nb_high_load AND p.distance_m = 0 AND p.nb_freq_id = a.freq_id), false)
+                 AS can_add_carrier
+        FROM ({_REQ_ATTRS}) a
+        LEFT JOIN ({_pairs(_REQUEST_SOURCES, rounded=True)}) p
+          ON a.enbid = p.enbid AND a.cellid = p.cellid AND a.lng = p.lng AND a.lat = p.lat
+        GROUP BY ALL""",
+})
