@@ -31,6 +31,11 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
     ``keys, sub, x, y, n_points``.
     """
     kk = list(keys)
+    if isinstance(k, int) and k == 1:
+        # One centre is the mean: a single aggregation, no iterations.
+        return points.groupBy(*kk).agg(
+            F.lit(0).alias("sub"), F.avg(x).alias(x), F.avg(y).alias(y),
+            F.count(F.lit(1)).alias("n_points"))
     kcol = F.lit(int(k)) if isinstance(k, int) else F.col(k)
     pts = points.select(*kk, F.col(x).alias("px"), F.col(y).alias("py"), kcol.alias("k_req"))
     sizes = pts.groupBy(*kk).agg(F.count(F.lit(1)).alias("n_pts"), F.max("k_req").alias("k_req"))

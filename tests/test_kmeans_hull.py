@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from cellscope.operators.hull import convex_hulls, monotone_chain
 from cellscope.operators.kmeans import kmeans
 
@@ -39,3 +41,11 @@ def test_hull_merges_chunks(spark):
     assert whole == chunked
     idx = monotone_chain(xs, ys)
     assert whole == [(float(xs[i]), float(ys[i])) for i in idx]
+
+
+def test_kmeans_single_centre_is_mean(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 2.0, 4.0), (1, 4.0, 2.0)], "g int, lng double, lat double")
+    r = kmeans(df, ["g"], 1).collect()[0]
+    assert (r.sub, r.lng, r.lat, r.n_points) == (0, 2.0, 2.0, 3)
+    same = kmeans(df.withColumn("k", F.lit(1)), ["g"], "k").collect()[0]
+    assert (same.lng, same.lat, same.n_points) == (2.0, 2.0, 3)
