@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: adaptive execution to coalesce small
 # shuffles and split skewed join partitions, and wall-clock timestamps.
@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -73,12 +74,30 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     return root
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme: a path without one belongs to
+    the cluster's default file system, not to each executor's own disk."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(place).toString()
+    return "file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    root = qualified(spark, ensure_checkpoint_dir(spark)).rstrip("/")
     return f"{root}/{prefix}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, prefix: str = "table") -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back, which
+    cuts its lineage and keeps it from being computed again."""
+    path = scratch_path(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):
