@@ -2,8 +2,9 @@
 
 Filters over ``WIDTH`` neighbouring bytes run over the whole text.  Their
 greatest responses are taken per cell of ``CELL`` bytes; two neighbouring cells
-make a chunk, so chunks overlap by half.  A small dense layer turns each chunk
-into log-odds, and the mean over all chunks gives the text's probability.
+make a chunk, so chunks overlap by half.  A small dense layer turns each chunk's
+responses and length into log-odds, and the mean over all chunks gives the
+text's probability.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class Network:
     @classmethod
     def fresh(cls, seed: int = 7) -> Network:
         r = np.random.default_rng(seed)
-        parts = (r.normal(0, 0.3, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), r.normal(0, 0.3, (FILTERS, HIDDEN)),
+        parts = (r.normal(0, 0.3, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), r.normal(0, 0.3, (FILTERS + 1, HIDDEN)),
                  np.zeros(HIDDEN), r.normal(0, 0.3, HIDDEN), np.zeros(1))
         return cls(*(p.astype(np.float32) for p in parts))
 
@@ -50,9 +51,10 @@ class Network:
             out += self.table[k].take(data[..., k:k + n], axis=0)
         return out
 
-    def log_odds(self, pooled: np.ndarray) -> np.ndarray:
-        inner = np.tanh(np.maximum(pooled + self.bias, 0) @ self.inner + self.inner_bias)
-        return inner @ self.outer + self.outer_bias
+    def log_odds(self, pooled: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """``share``: how much of a chunk's greatest length there is."""
+        inputs = np.column_stack([np.maximum(pooled + self.bias, 0), share])
+        return np.tanh(inputs @ self.inner + self.inner_bias) @ self.outer + self.outer_bias
 
     def score(self, block: Block) -> np.ndarray:
         """Probability of each text of a block.  A text under ``WIDTH`` bytes
@@ -72,26 +74,30 @@ class Network:
         last = np.zeros(len(pooled), bool)
         last[first[1:][cells > 0] - 1] = True
         after = np.minimum(np.arange(len(pooled)) + 1, len(pooled) - 1)
-        chunks = np.where(last[:, None], pooled, np.maximum(pooled, pooled[after])) if len(pooled) else pooled
+        chunks = np.where(last[:, None], pooled, np.maximum(pooled, pooled[after]))
+        length = (stops - starts) + np.where(last, 0, (stops - starts)[after])
         counted = ~last | (cells[owner] == 1)  # a text's last cell ends the chunk before
-        total = np.bincount(owner, self.log_odds(chunks) * counted, block.size)
+        total = np.bincount(owner, self.log_odds(chunks, length / (2 * CELL)) * counted, block.size)
         n = np.bincount(owner, counted, block.size)
-        nothing = self.log_odds(np.full((1, FILTERS), -np.inf, np.float32))[0]
+        nothing = self.log_odds(np.full((1, FILTERS), -np.inf, np.float32), np.zeros(1))[0]
         odds = np.where(n > 0, total / np.maximum(n, 1), nothing)
         return 1 / (1 + np.exp(-odds))
 
 
-def excerpts(texts: list[str], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks of two cells, cut from the texts; a short one is repeated."""
-    chunks, marks = [], []
+def excerpts(texts: list[str], labels: list[int], r: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chunks of two cells, how many places of each the filters fit, and the
+    labels.  Of each text a short cut is added, so that the network learns not
+    to take a short text for a monotonous one."""
+    chunks, places, marks = [], [], []
     for text, label in zip(texts, labels):
         data = np.frombuffer((text or "").encode(), np.uint8)
-        if len(data) < WIDTH:
-            continue
-        for start in range(0, max(1, len(data) - CELL), 2 * CELL):
-            chunks.append(np.resize(data[start:start + 2 * CELL], 2 * CELL))
-            marks.append(label)
-    return np.array(chunks, np.uint8).reshape(-1, 2 * CELL), np.array(marks, np.float32)
+        short = data[int(r.integers(0, max(1, len(data) - 40))):][:int(r.integers(WIDTH, 250))]
+        for part in (short, *(data[k:k + 2 * CELL] for k in range(0, max(1, len(data) - CELL), 2 * CELL))):
+            if len(part) >= WIDTH:
+                chunks.append(np.pad(part, (0, 2 * CELL + WIDTH - 1 - len(part))))
+                places.append(len(part) - WIDTH + 1)
+                marks.append(label)
+    return (np.array(chunks, np.uint8).reshape(-1, 2 * CELL + WIDTH - 1), np.array(places), np.array(marks, np.float32))
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 64,
@@ -99,7 +105,7 @@ def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 64,
     """Fit by Adam.  Both classes weigh the same.  Without texts of both, the
     network answers 0.5 throughout."""
     net, r = Network.fresh(seed), np.random.default_rng(seed)
-    chunks, marks = excerpts(texts, labels)
+    chunks, places, marks = excerpts(texts, labels, r)
     if len({*marks.tolist()}) < 2:
         net.outer[:] = 0
         return net
@@ -114,14 +120,15 @@ def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 64,
             pick = order[at:at + batch]
             x, y, w = chunks[pick], marks[pick], weight[pick]
             got = net.responses(x)
+            got[np.arange(got.shape[1]) >= places[pick][:, None]] = -np.inf
             where = got.argmax(axis=1)
             raw = np.take_along_axis(got, where[:, None], 1)[:, 0] + net.bias
-            pooled = np.maximum(raw, 0)
+            pooled = np.column_stack([np.maximum(raw, 0), places[pick] / np.float32(2 * CELL)])
             inner = np.tanh(pooled @ net.inner + net.inner_bias)
             p = 1 / (1 + np.exp(-(inner @ net.outer + net.outer_bias)))
             d = (p - y) * w / len(pick)
             d_inner = d[:, None] * net.outer * (1 - inner ** 2)
-            d_pooled = (d_inner @ net.inner.T) * (raw > 0)
+            d_pooled = (d_inner @ net.inner[:-1].T) * (raw > 0)
             d_table = np.zeros_like(net.table)
             rows = np.arange(len(pick))[:, None]
             for k in range(WIDTH):
