@@ -157,7 +157,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, n: int = WO
                .filter("size > 1"))
     members = stored(placed.join(buckets, "key"), "members")
     pairs = members.filter("entry != hub").select("entry", "hub").distinct()
-    wanted = members.select(F.col("entry").alias("doc_id")).distinct()
+    # These ids grow with the corpus, so they are never broadcast.
+    wanted = members.select(F.col("entry").alias("doc_id")).distinct().hint("merge")
     sets = stored(gram_sets(docs.join(wanted, "doc_id", "left_semi"), n).withColumnRenamed("doc_id", "entry")
                   .join(entries.select("entry", "copies"), "entry"), "sets")
 
