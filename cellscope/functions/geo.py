@@ -26,22 +26,11 @@ def _col(c) -> Column:
 
 def haversine_m(lng1, lat1, lng2, lat2) -> Column:
     """Great-circle distance in metres between two points given in degrees."""
-    lng1, lat1, lng2, lat2 = (F.radians(_col(c)) for c in (lng1, lat1, lng2, lat2))
-    dlon = lng2 - lng1
-    dlat = lat2 - lat1
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2.0) * F.asin(F.sqrt(a)) * F.lit(EARTH_RADIUS_KM) * F.lit(1000.0)
+    def half_turn(start, end) -> Column:
+        return F.pow(F.sin(F.radians(_col(end) - _col(start)) / 2), 2)
 
-
-def haversine_km(lat1, lng1, lat2, lng2) -> Column:
-    """Great-circle distance in kilometres on a 6,371 km sphere.
-
-    Arguments are (latitude, longitude) pairs.
-    """
-    lat1, lng1, lat2, lng2 = (F.radians(_col(c)) for c in (lat1, lng1, lat2, lng2))
-    a = (F.pow(F.sin((lat2 - lat1) / 2), 2)
-         + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), 2))
-    return F.lit(2.0) * F.asin(F.sqrt(a)) * F.lit(6371.0)
+    across = half_turn(lng1, lng2) * F.cos(F.radians(_col(lat1))) * F.cos(F.radians(_col(lat2)))
+    return F.asin(F.sqrt(half_turn(lat1, lat2) + across)) * (2 * EARTH_RADIUS_M)
 
 
 def rounded(c, places: int) -> Column:

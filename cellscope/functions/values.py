@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Decimal text accepted as a cell key: optional sign, ASCII digits with at
 # most one decimal point and at least one digit.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Decimal text whose fractional part is absent or all zeros.
-WHOLE_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?0*|\.0+)$"
+WHOLE_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?0*|\.0+)\z"
 
 
 def _col(c) -> Column:
@@ -34,7 +34,7 @@ def is_decimal_text(c) -> Column:
 def parse_whole_key(c) -> Column:
     """Parse decimal key text to an INT; fractional or out-of-range gives null."""
     t = strip_spaces(c)
-    digits = F.regexp_replace(t, r"\.0*$", "")
+    digits = F.regexp_replace(t, r"\.0*\z", "")
     digits = F.when(digits.isin("", "+", "-"), F.lit("0")).otherwise(digits)
     return F.when(t.rlike(WHOLE_DECIMAL_TEXT), digits.try_cast("int"))
 
@@ -59,7 +59,7 @@ def empty_to_null(c) -> Column:
 def cell_no_to_int(c) -> Column:
     """Sample table's text cell number to an INT cell id ('' and 'NULL' give null)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def cell_key(enbid, cellid) -> Column:

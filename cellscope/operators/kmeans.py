@@ -21,8 +21,7 @@ def _d2(x1, y1, x2, y2):
     return dx * dx + dy * dy
 
 
-def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y: str = "lat",
-           max_iter: int = 500) -> DataFrame:
+def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y: str = "lat") -> DataFrame:
     """Centres of each group.
 
     ``points`` holds distinct positions per group; ``k`` is a fixed number
@@ -66,7 +65,7 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
                 .select(*kk, "px", "py", F.col("m.c").alias("c")))
 
     assigned = assign(centres).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         means = assigned.groupBy(*kk, "c").agg(F.avg("px").alias("mx"), F.avg("py").alias("my"))
         centres = (centres.join(means, kk + ["c"], "left")
                    .select(*kk, "c", F.coalesce("mx", "cx").alias("cx"), F.coalesce("my", "cy").alias("cy"))
@@ -77,8 +76,6 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
         assigned = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
 
     counts = assigned.groupBy(*kk, "c").agg(F.count(F.lit(1)).alias("n_points"))
     out = centres.join(counts, kk + ["c"], "left")

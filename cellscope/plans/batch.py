@@ -144,7 +144,11 @@ def neighbor_lists(spark: SparkSession, base: str) -> DataFrame:
     """Per request: its neighbours nested as they are stored with a diagnosis."""
     _, _, _, attrs, pairs = _requests_with_cells(spark, base)
     out = with_neighbor_lists(attrs, pairs)
-    slim = F.transform("neighbors_full", lambda n: F.struct(*[n[f].alias(f) for f in LIST_FIELDS]))
+    order = ["distance_m", "nb_enbid", "nb_cellid"]
+    order += [f for f in LIST_FIELDS if f not in order]
+    # Sorted by the fields that are returned, and by no other.
+    slim = F.array_sort(F.transform("neighbors_full", lambda n: F.struct(*[n[f].alias(f) for f in order])))
+    slim = F.transform(slim, lambda n: F.struct(*[n[f].alias(f) for f in LIST_FIELDS]))
     return out.select(*REQUEST_COLUMNS, slim.alias("neighbors"))
 
 

@@ -59,15 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     """Register the session's checkpoint folder with the SparkContext.
 
-    The folder comes from ``spark.checkpoint.dir``.  ``default`` is used only
-    when that setting is absent, as in local tests.
+    The folder comes from ``spark.checkpoint.dir``.  Only when that setting is
+    absent is it ``default``, or else a folder in the session's warehouse,
+    which executors share too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir() or default
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = sc.getCheckpointDir() or default or f"{warehouse}/checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

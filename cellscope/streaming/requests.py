@@ -84,6 +84,8 @@ def start(spark: SparkSession, source: str, cells: DataFrame, load: DataFrame, m
     return writer.start()
 
 
+STREAM_SCHEMA = ("file string, row_no long, enbid int, cellid int, cellname string, freq_id int, lng double, lat double, "
+                 "scene string, indoor string, action string, n_sites int, finish_time timestamp")
 STREAM_COLUMNS = ["file", "row_no", "enbid", "cellid", "cellname", "freq_id", "lng", "lat", "scene",
                   "indoor", "action", "n_sites", "finish_time"]
 
@@ -98,4 +100,6 @@ def diagnose_request_stream(spark: SparkSession, base: str, root: str | None = N
               inputs.cell_load(spark, base), inputs.mr_samples(spark, base),
               f"{root}/history", f"{root}/catalog", f"{root}/errors", f"{root}/checkpoint")
     q.awaitTermination()
+    if not sinks.exists(spark, f"{root}/history"):  # every upload was rejected
+        return spark.createDataFrame([], STREAM_SCHEMA)
     return sinks.read_history(spark, f"{root}/history").select(*STREAM_COLUMNS)
