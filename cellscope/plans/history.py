@@ -179,10 +179,14 @@ def history_search_count(spark: SparkSession, base: str,
 
 
 def history_export_csv(spark: SparkSession, base: str, filters: SearchFilters | None = None,
-                       rows_per_file: int = 30_000) -> DataFrame:
-    """All matches in order with their position and CSV part number."""
+                       rows_per_file: int = 30_000, out_dir: str | None = None) -> DataFrame:
+    """Write all matches in order to CSV files in ``out_dir`` (a fresh scratch
+    folder by default); returns them with their position and part number."""
+    from cellscope.session import scratch_path, stored
+    from cellscope.sources import sinks
     m = search(_history(spark, base), filters or SearchFilters())
-    p = positioned(m)
+    p = stored(positioned(m), "matches")
+    sinks.export_csv(p, out_dir or scratch_path(spark, "history-csv"), rows_per_file).collect()  # a row per file
     return p.withColumn("part_no", F.floor(F.col("position") / rows_per_file).cast("int"))
 
 
@@ -247,6 +251,11 @@ def sanitize_export_text(spark: SparkSession, base: str) -> DataFrame:
 
 def export_history_json(spark: SparkSession, base: str,
                         start: dt.datetime = dt.datetime(2018, 8, 1),
-                        end: dt.datetime = dt.datetime(2018, 9, 1)) -> DataFrame:
-    """Diagnoses of a period, as written to JSON lines keeping null fields."""
-    return _history(spark, base).filter(in_period(start, end))
+                        end: dt.datetime = dt.datetime(2018, 9, 1), out_dir: str | None = None) -> DataFrame:
+    """Write the diagnoses of a period to JSON lines in ``out_dir`` (a fresh
+    scratch folder by default), null fields included; returns them."""
+    from cellscope.session import scratch_path
+    from cellscope.sources import sinks
+    rows = _history(spark, base).filter(in_period(start, end))
+    sinks.write_json(rows, out_dir or scratch_path(spark, "history-json"))
+    return rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.session import scratch_path
 from cellscope.operators import validation as V
 from cellscope.plans import inputs
 
@@ -69,12 +70,12 @@ def unknown_requested_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_requests(requests: DataFrame, table: str) -> None:
-    """Replace a warehouse table with the current request list."""
+    """Replace a table with the current request list."""
     (requests.select("province", "city", "enbid", "cellid")
-     .write.mode("overwrite").saveAsTable(table))
+     .write.mode("overwrite").option("path", scratch_path(requests.sparkSession, table)).saveAsTable(table))
 
 
-def stage_request_table(spark: SparkSession, base: str) -> DataFrame:
-    """Request list as staged for sample scans (province, city, typed keys)."""
-    req = V.accepted_requests(inputs.request_rows(spark, base))
-    return req.select("province", "city", "enbid", "cellid")
+def stage_request_table(spark: SparkSession, base: str, table: str = "busy_cell_requests") -> DataFrame:
+    """Stage the request list for sample scans (province, city, typed keys)."""
+    stage_requests(V.accepted_requests(inputs.request_rows(spark, base)), table)
+    return spark.table(table)

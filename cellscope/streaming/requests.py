@@ -85,7 +85,7 @@ def start(spark: SparkSession, source: str, cells: DataFrame, load: DataFrame, m
 
 
 STREAM_SCHEMA = ("file string, row_no long, enbid int, cellid int, cellname string, freq_id int, lng double, lat double, "
-                 "scene string, indoor string, action string, n_sites int, finish_time timestamp")
+                 "scene string, indoor string, action string, n_sites int, finish_time timestamp_ntz")
 STREAM_COLUMNS = ["file", "row_no", "enbid", "cellid", "cellname", "freq_id", "lng", "lat", "scene",
                   "indoor", "action", "n_sites", "finish_time"]
 
