@@ -112,8 +112,9 @@ def accepted_files(raw: DataFrame) -> DataFrame:
     return validation_summary(raw).filter(F.col("status") == 0).select("file")
 
 
-def accepted_requests(raw: DataFrame) -> DataFrame:
-    """Typed busy-cell requests of accepted files, one row per data row.
+def accepted_requests(raw: DataFrame, *extra: str) -> DataFrame:
+    """Typed busy-cell requests of accepted files, one row per data row, with
+    the columns of ``raw`` named in ``extra``.
 
     Whole decimal keys become INT (``12.0`` gives 12); a fractional key is
     null so that it matches no cell.  Text columns are kept as written.
@@ -126,7 +127,7 @@ def accepted_requests(raw: DataFrame) -> DataFrame:
         column_value("city").alias("city"),
         parse_whole_key(column_value("enbid")).alias("enbid"),
         parse_whole_key(column_value("cellid")).alias("cellid"),
-        column_value("cellname").alias("cellname"),
+        column_value("cellname").alias("cellname"), *extra,
     )
 
 

@@ -245,3 +245,90 @@ ORACLE_SQL.update({
           ON a.enbid = p.enbid AND a.cellid = p.cellid AND a.lng = p.lng AND a.lat = p.lat
         GROUP BY ALL""",
 })
+
+# One row per cell and day of the daily counters, non-finite measures as null.
+_CELL_DAYS = """
+  SELECT enbid, cellid, stat_date, max(up) AS up, max(down) AS down, max(prb) AS prb,
+         bool_or(coalesce(up > 20 AND down > 80 AND prb > 7, false)) AS is_high
+  FROM (SELECT enbid, cellid, stat_date,
+               CASE WHEN isfinite(pdcp_up_flow) THEN pdcp_up_flow END AS up,
+               CASE WHEN isfinite(pdcp_down_flow) THEN pdcp_down_flow END AS down,
+               CASE WHEN isfinite(prb_percent) THEN prb_percent END AS prb
+        FROM cell_load_daily)
+  GROUP BY ALL
+"""
+
+# The remedy of a stored result: its JSON string, or the first one of its list.
+_REMEDY = """
+  CASE WHEN json_valid(result) THEN
+    CASE WHEN json_type(result) = 'VARCHAR' THEN split_part(result ->> '$', '[', 1)
+         WHEN json_type(result) = 'ARRAY' AND json_type(result, '$[0]') = 'VARCHAR'
+           THEN split_part(result ->> '$[0]', '[', 1) END END
+"""
+
+
+def _metres(a: str, b: str) -> str:
+    """Haversine distance between the lng and lat of two table aliases."""
+    return (f"2 * 6371393 * asin(sqrt(pow(sin(radians({b}.lat - {a}.lat) / 2), 2) + cos(radians({a}.lat)) "
+            f"* cos(radians({b}.lat)) * pow(sin(radians({b}.lng - {a}.lng) / 2), 2)))")
+
+
+ORACLE_SQL.update({
+    "cell_load_trend": f"""
+        WITH d AS ({_CELL_DAYS}),
+        run AS (SELECT d.*, (SELECT max(x.day) FROM (SELECT CAST(unnest(generate_series(DATE '2018-06-30', d.stat_date, INTERVAL 1 DAY)) AS DATE) AS day) x
+                             WHERE NOT EXISTS (SELECT 1 FROM d h WHERE h.enbid = d.enbid AND h.cellid = d.cellid
+                                               AND h.stat_date = x.day AND h.is_high)) AS last_calm FROM d)
+        SELECT r.enbid, r.cellid, b.freq_id, r.stat_date, r.up AS pdcp_up_flow, r.down AS pdcp_down_flow,
+               r.prb AS prb_percent, r.up - y.up AS up_change, r.down - y.down AS down_change, r.prb - y.prb AS prb_change,
+               r.is_high, CAST(r.stat_date - r.last_calm AS INTEGER) AS high_days
+        FROM run r
+        LEFT JOIN d y ON y.enbid = r.enbid AND y.cellid = r.cellid AND y.stat_date = r.stat_date - 1
+        LEFT JOIN (SELECT DISTINCT enbid, cellid, freq_id FROM cells) b ON b.enbid = r.enbid AND b.cellid = r.cellid""",
+    "load_after_diagnosis": f"""
+        WITH d AS ({_CELL_DAYS}),
+        g AS (SELECT DISTINCT enbid, cellid, finish_time, {_REMEDY} AS remedy FROM diagnosis_history),
+        s AS (SELECT g.*, count(*) FILTER (gap < 0) AS nb, count(*) FILTER (gap < 0 AND is_high) AS hb,
+                     count(*) FILTER (gap > 0) AS na, count(*) FILTER (gap > 0 AND is_high) AS ha
+              FROM (SELECT g.*, d.is_high, d.stat_date - CAST(g.finish_time AS DATE) AS gap
+                    FROM g JOIN d ON d.enbid = g.enbid AND d.cellid = g.cellid) g
+              WHERE abs(gap) <= 7 GROUP BY ALL)
+        SELECT remedy, count(*) AS n_diagnoses, sum(hb) / sum(nb) AS high_before, sum(ha) / sum(na) AS high_after
+        FROM (SELECT enbid, cellid, finish_time, remedy, sum(nb) AS nb, sum(hb) AS hb, sum(na) AS na, sum(ha) AS ha
+              FROM s GROUP BY ALL)
+        WHERE nb > 0 AND na > 0 GROUP BY remedy""",
+    "load_balance_targets": f"""
+        WITH l AS (SELECT enbid, cellid, bool_or({_HIGH}) AS high, max(prb_percent) AS prb FROM ({_LOAD}) GROUP BY ALL),
+        p AS (SELECT DISTINCT enbid, cellid, lng, lat FROM ({_CELLS}) WHERE lng IS NOT NULL AND lat IS NOT NULL),
+        t AS (SELECT s.enbid, s.cellid, n.enbid AS nb_enbid, n.cellid AS nb_cellid, min({_metres("s", "n")}) AS distance_m,
+                     any_value(f.prb) AS prb_percent
+              FROM p s JOIN l h ON h.enbid = s.enbid AND h.cellid = s.cellid AND h.high
+              JOIN p n ON n.enbid <> s.enbid
+              JOIN l f ON f.enbid = n.enbid AND f.cellid = n.cellid AND NOT f.high AND f.prb IS NOT NULL
+              GROUP BY ALL HAVING min({_metres("s", "n")}) < 300)
+        SELECT l.enbid, l.cellid,
+               CAST(CASE WHEN t.nb_enbid IS NULL THEN 0 ELSE row_number() OVER (
+                 PARTITION BY l.enbid, l.cellid ORDER BY t.prb_percent, distance_m, nb_enbid, nb_cellid) END AS INTEGER) AS target_rank,
+               nb_enbid, nb_cellid, distance_m, t.prb_percent
+        FROM l LEFT JOIN t ON t.enbid = l.enbid AND t.cellid = l.cellid WHERE l.high""",
+    "cell_busy_hours": """
+        WITH s AS (SELECT enb_id AS enbid, TRY_CAST(trim(cell_no) AS INTEGER) AS cellid, CAST(start_time AS DATE) AS stat_date,
+                          CAST(hour(start_time) AS INTEGER) AS h,
+                          (year, month, day, hour) IS DISTINCT FROM
+                          (year(start_time), month(start_time), day(start_time), hour(start_time)) AS late
+                   FROM mr_samples WHERE enb_id IS NOT NULL AND regexp_full_match(trim(cell_no), '[+-]?[0-9]+')),
+        c AS (SELECT enbid, cellid, stat_date, h, count(*) AS n, count(*) FILTER (late) AS late FROM s GROUP BY ALL)
+        SELECT enbid, cellid, stat_date, first(h ORDER BY n DESC, h) AS busy_hour, max(n) AS n_busy,
+               CAST(sum(n) AS BIGINT) AS n_day, CAST(sum(late) AS BIGINT) AS n_late
+        FROM c GROUP BY enbid, cellid, stat_date""",
+    "busy_cell_recurrence_by_city": f"""
+        WITH r AS (SELECT DISTINCT nullif(trim(q.city, ' '), '') AS city, q.enbid, q.cellid, u.uploaded_at
+                   FROM ({_REQUESTS}) q JOIN request_rows u ON u.file = q.file AND u.row_no = q.row_no
+                   WHERE q.enbid IS NOT NULL AND q.cellid IS NOT NULL),
+        c AS (SELECT city, enbid, cellid, bool_or(EXISTS (
+                SELECT 1 FROM diagnosis_history h
+                WHERE h.enbid = r.enbid AND h.cellid = r.cellid AND h.finish_time < r.uploaded_at)) AS again
+              FROM r GROUP BY ALL)
+        SELECT city, count(*) AS n_cells, count(*) FILTER (again) AS n_repeat_cells,
+               count(*) FILTER (again) / count(*) AS repeat_share FROM c GROUP BY city""",
+})

@@ -15,6 +15,10 @@ def cell_load(spark: SparkSession, base: str) -> DataFrame:
     return conform_cell_load(read_table(spark, base, "cell_load"))
 
 
+def cell_load_daily(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "cell_load_daily")
+
+
 def mr_samples(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "mr_samples")
 

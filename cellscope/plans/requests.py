@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.functions.values import strip_spaces
 from cellscope.session import scratch_path
 from cellscope.operators import validation as V
 from cellscope.plans import inputs
@@ -79,3 +80,26 @@ def stage_request_table(spark: SparkSession, base: str, table: str = "busy_cell_
     """Stage the request list for sample scans (province, city, typed keys)."""
     stage_requests(V.accepted_requests(inputs.request_rows(spark, base)), table)
     return spark.table(table)
+
+
+def repeat_share_by_city(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city: how many requested cells were diagnosed before a request for
+    them came in.  ``requests`` carries ``uploaded_at``.
+
+    A cell's first diagnosis and a city's last request for it decide, so both
+    tables shrink to a row per cell before they meet.
+    """
+    city = F.nullif(strip_spaces("city"), F.lit(""))
+    asked = (requests.filter("enbid is not null and cellid is not null")
+             .groupBy(city.alias("city"), "enbid", "cellid").agg(F.max("uploaded_at").alias("last_asked")))
+    known = history.groupBy("enbid", "cellid").agg(F.min("finish_time").alias("first_diagnosed"))
+    n_repeat = F.count_if(F.col("first_diagnosed") < F.col("last_asked"))
+    return asked.join(known, ["enbid", "cellid"], "left").groupBy("city").agg(
+        F.count("*").alias("n_cells"), n_repeat.alias("n_repeat_cells"),
+        (n_repeat / F.count("*")).alias("repeat_share"))
+
+
+def busy_cell_recurrence_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each city's requested busy cells that an earlier run had diagnosed."""
+    requests = V.accepted_requests(inputs.request_rows(spark, base), "uploaded_at")
+    return repeat_share_by_city(requests, inputs.history(spark, base))

@@ -18,6 +18,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """A pattern that only the table's path matches.  A file stream can read a
+    table stored as a single file only through a pattern."""
+    return table_path(base, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
