@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from cellscope.operators.spread import spread_join
+
 # Ship this module's code with the tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,7 +69,7 @@ def convex_hulls(points: DataFrame, keys: list[str], x: str = "lng", y: str = "l
     key_fields = [points.schema[c] for c in kk]
     pts = points.select(*kk, F.col(x).alias("x"), F.col(y).alias("y"))
     sizes = pts.groupBy(*kk).agg(F.count(F.lit(1)).alias("n"))
-    salted = pts.join(sizes, kk).withColumn(
+    salted = spread_join(pts, sizes, kk, ["x", "y"]).withColumn(
         "chunk", F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("n") / chunk_points)).cast("long")).drop("n")
 
     partial_schema = T.StructType(key_fields + [T.StructField("x", T.DoubleType()),

@@ -1,12 +1,12 @@
 """K-means inside many groups at once (Lloyd's algorithm, deterministic seeds).
 
-Every step is a Spark join or aggregation over all groups together; the
-driver only runs the loop and reads one number per round (how many points
-changed centre).  Seeds: the group's smallest point in (x, y) order, then
-repeatedly the point farthest from its nearest seed (ties to the smaller
-point).  Points go to the nearest centre (ties to the lower centre number)
-and centres move to their means until no assignment changes.  Final centres
-are renumbered from 0 in (x, y) order.
+The centres of a group travel as one array to its points, so a point picks its
+centre in an expression and a round is a single aggregation.  The points of a
+large group are spread over many tasks.  Seeds: the group's smallest point in
+(x, y) order, then repeatedly the point farthest from its nearest seed (ties to
+the smaller point).  Points go to the nearest centre (ties to the lower centre
+number) and centres move to their means until no assignment changes.  Final
+centres are renumbered from 0 in (x, y) order.
 """
 
 from __future__ import annotations
@@ -14,11 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _d2(x1, y1, x2, y2):
-    dx = x1 - x2
-    dy = y1 - y2
-    return dx * dx + dy * dy
+from cellscope.operators.spread import spread_join
+from cellscope.session import stored
 
 
 def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y: str = "lat") -> DataFrame:
@@ -29,57 +26,51 @@ def kmeans(points: DataFrame, keys: list[str], k: int | str, x: str = "lng", y:
     capped at the group's number of points).  Returns
     ``keys, sub, x, y, n_points``.
     """
-    kk = list(keys)
-    if isinstance(k, int) and k == 1:
+    if k == 1:
         # One centre is the mean: a single aggregation, no iterations.
-        return points.groupBy(*kk).agg(
+        return points.groupBy(*keys).agg(
             F.lit(0).alias("sub"), F.avg(x).alias(x), F.avg(y).alias(y),
             F.count(F.lit(1)).alias("n_points"))
-    kcol = F.lit(int(k)) if isinstance(k, int) else F.col(k)
-    pts = points.select(*kk, F.col(x).alias("px"), F.col(y).alias("py"), kcol.alias("k_req"))
-    sizes = pts.groupBy(*kk).agg(F.count(F.lit(1)).alias("n_pts"), F.max("k_req").alias("k_req"))
-    sizes = sizes.select(*kk, F.least(F.col("k_req"), F.col("n_pts")).cast("int").alias("kk"))
-    pts = pts.drop("k_req").join(sizes.hint("shuffle_hash"), kk).checkpoint(eager=True)
-    max_k = sizes.agg(F.max("kk")).first()[0] or 0
+    wanted = F.lit(k) if isinstance(k, int) else F.col(k)
+    pts = stored(points.select(*keys, F.col(x).alias("px"), F.col(y).alias("py"), wanted.alias("k")), "points")
+
+    def nearest(centres: DataFrame) -> DataFrame:
+        """Each point with ``near``: the squared distance and number of its centre."""
+        joined = spread_join(pts.drop("k"), centres, keys, ["px", "py"])
+        return joined.withColumn("near", F.array_min(F.transform("centres", lambda c: F.struct(
+            ((F.col("px") - c.cx) * (F.col("px") - c.cx) + (F.col("py") - c.cy) * (F.col("py") - c.cy)).alias("d2"),
+            c.c.alias("c")))))
 
-    # Farthest-first seeding.
-    first = pts.groupBy(*kk).agg(F.min(F.struct("px", "py")).alias("s"))
-    centres = first.select(*kk, F.lit(0).alias("c"), F.col("s.px").alias("cx"), F.col("s.py").alias("cy"))
-    near = (pts.join(first, kk)
-            .withColumn("dmin", _d2(F.col("px"), F.col("py"), F.col("s.px"), F.col("s.py")))
-            .drop("s"))
-    for j in range(1, max_k):
-        far = (near.filter(F.col("kk") > j).groupBy(*kk)
-               .agg(F.max(F.struct("dmin", (-F.col("px")).alias("nx"), (-F.col("py")).alias("ny"))).alias("b")))
-        seed = far.select(*kk, F.lit(j).alias("c"), (-F.col("b.nx")).alias("cx"), (-F.col("b.ny")).alias("cy"))
-        centres = centres.unionByName(seed).checkpoint(eager=True)
-        near = (near.join(seed.select(*kk, F.col("cx").alias("sx"), F.col("cy").alias("sy")), kk, "left")
-                .withColumn("dmin", F.when(F.col("sx").isNull(), F.col("dmin"))
-                            .otherwise(F.least(F.col("dmin"), _d2(F.col("px"), F.col("py"), F.col("sx"), F.col("sy")))))
-                .drop("sx", "sy").checkpoint(eager=True))
+    def centre(number, cx, cy):
+        return F.struct(F.lit(number).alias("c"), cx.alias("cx"), cy.alias("cy"))
 
-    def assign(cent: DataFrame) -> DataFrame:
-        return (pts.join(cent.hint("shuffle_hash"), kk)
-                .withColumn("d2", _d2(F.col("px"), F.col("py"), F.col("cx"), F.col("cy")))
-                .groupBy(*kk, "px", "py").agg(F.min(F.struct("d2", "c")).alias("m"))
-                .select(*kk, "px", "py", F.col("m.c").alias("c")))
+    centres = stored(pts.groupBy(*keys).agg(
+        F.least(F.max("k"), F.count("*")).cast("int").alias("k"), F.min(F.struct("px", "py")).alias("s"))
+        .select(*keys, "k", F.array(centre(0, F.col("s.px"), F.col("s.py"))).alias("centres")), "centres")
+    for j in range(1, centres.agg(F.max("k")).first()[0] or 0):
+        far = nearest(centres.filter(F.col("k") > j)).groupBy(*keys).agg(F.max(F.struct(
+            "near.d2", (-F.col("px")).alias("nx"), (-F.col("py")).alias("ny"))).alias("far"))
+        seed = F.when(F.col("far").isNotNull(), F.array(centre(j, -F.col("far.nx"), -F.col("far.ny"))))
+        centres = stored(centres.join(far, keys, "left").select(
+            *keys, "k", F.concat("centres", F.coalesce(seed, F.array())).alias("centres")), "centres")
 
-    assigned = assign(centres).checkpoint(eager=True)
+    before = None
     while True:
-        means = assigned.groupBy(*kk, "c").agg(F.avg("px").alias("mx"), F.avg("py").alias("my"))
-        centres = (centres.join(means, kk + ["c"], "left")
-                   .select(*kk, "c", F.coalesce("mx", "cx").alias("cx"), F.coalesce("my", "cy").alias("cy"))
-                   .checkpoint(eager=True))
-        nxt = assign(centres).checkpoint(eager=True)
-        changed = (nxt.join(assigned.withColumnRenamed("c", "old").hint("shuffle_hash"), kk + ["px", "py"])
-                   .filter(F.col("c") != F.col("old")).limit(1).count())
-        assigned = nxt
-        if changed == 0:
+        # The checksum covers every point's choice: equal only if none changed.
+        choice = F.xxhash64(*keys, "px", "py", "near.c").cast("decimal(38,0)")
+        means = stored(nearest(centres).groupBy(*keys, F.col("near.c").alias("c")).agg(
+            F.avg("px").alias("mx"), F.avg("py").alias("my"), F.count("*").alias("n_points"),
+            F.sum(choice).alias("choices")), "means")
+        now = means.agg(F.sum("choices")).first()[0]
+        moved = (centres.select(*keys, F.inline("centres")).join(means, [*keys, "c"], "left")
+                 .select(*keys, "c", F.coalesce("mx", "cx").alias("cx"), F.coalesce("my", "cy").alias("cy"), "n_points"))
+        if now == before:
             break
+        before = now
+        centres = stored(moved.groupBy(*keys).agg(F.array_sort(F.collect_list(
+            F.struct("c", "cx", "cy"))).alias("centres")), "centres")
 
-    counts = assigned.groupBy(*kk, "c").agg(F.count(F.lit(1)).alias("n_points"))
-    out = centres.join(counts, kk + ["c"], "left")
-    order = Window.partitionBy(*kk).orderBy("cx", "cy", "c")
-    return out.select(*kk, (F.row_number().over(order) - 1).cast("int").alias("sub"),
-                      F.col("cx").alias(x), F.col("cy").alias(y),
-                      F.coalesce(F.col("n_points"), F.lit(0)).cast("long").alias("n_points"))
+    order = Window.partitionBy(*keys).orderBy("cx", "cy", "c")
+    return moved.select(*keys, (F.row_number().over(order) - 1).cast("int").alias("sub"),
+                        F.col("cx").alias(x), F.col("cy").alias(y),
+                        F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"))

@@ -1,14 +1,15 @@
 """Batch diagnosis of busy cells and the neighbour and clustering jobs it
 is built from.
 
-The whole diagnosis is one lazy plan: requests are typed and joined to the
-inventory, neighbours come from the tile radius join, and the sample table
-is scanned (one pruned partition) only for cells that reach the sample
-rules, then clustered by the distributed DBSCAN.
+Requests are typed and joined to the inventory, and their neighbours come from
+the tile radius join, which runs once and is kept.  The sample table is scanned
+(one pruned partition) only for cells that reach the sample rules, then
+clustered by the distributed DBSCAN.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from cellscope.operators import neighbors as N
 from cellscope.operators import remedy as R
 from cellscope.operators import validation as V
 from cellscope.operators.dbscan import cluster_summary, dbscan
+from cellscope.operators.spread import spread_join
 from cellscope.plans import inputs
 from cellscope.plans.requests import with_attributes
+from cellscope.session import stored
 from cellscope.sources.tables import scan_mr
 
 KEY = ["enbid", "cellid"]
@@ -168,7 +171,7 @@ def period_samples(mr_raw: DataFrame, keys: DataFrame | None,
     """Located samples of a period (first fix), optionally of some keys only."""
     s = scan_mr(mr_raw, period, fix="first")
     if keys is not None:
-        s = s.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+        s = spread_join(s, keys.select(*KEY).distinct(), KEY, ["lng", "lat"], "left_semi")
     return s
 
 
@@ -223,7 +226,7 @@ def samples_by_request(spark: SparkSession, base: str) -> DataFrame:
     """Per request: its cell's batch-period samples, null positions included."""
     req = _requests(spark, base)
     s = scan_mr(inputs.mr_samples(spark, base), schemas.BATCH_PERIOD, fix="first", keep_unlocated=True)
-    counts = s.join(requested_keys(req), KEY, "left_semi").groupBy(*KEY).agg(
+    counts = spread_join(s, requested_keys(req), KEY, ["lng", "lat", "start_time"], "left_semi").groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_samples"))
     out = req.join(counts, KEY, "left")
     return out.select("file", "row_no", "enbid", "cellid",
@@ -279,25 +282,30 @@ def network_hotspot_clusters(spark: SparkSession, base: str) -> DataFrame:
 # --- the diagnosis -------------------------------------------------------------------
 
 def diagnose(requests: DataFrame, cells: DataFrame, load: DataFrame, mr_raw: DataFrame,
-             params: BatchParams = BatchParams()) -> DataFrame:
+             params: BatchParams = BatchParams(), lists: bool = True,
+             report: Callable[[str, int], None] = lambda stage, percent: None) -> DataFrame:
     """Diagnose typed requests: one row per request and inventory row of its key.
 
     Returns the request and cell columns plus ``n_neighbors``,
     ``any_high_load``, ``can_add_carrier``, ``action``, ``n_sites``, the
-    nested ``neighbors_full`` list and the ``sites`` array.
+    ``sites`` array and, with ``lists``, the nested ``neighbors_full`` list.
+    ``report`` hears when the neighbours (stage 1) and the clusters (stage 2)
+    are done.
     """
     attrs = with_attributes(requests, cells)
-    pairs = batch_neighbor_pairs(requests, cells, load, params.radius_m)
+    pairs = stored(batch_neighbor_pairs(requests, cells, load, params.radius_m), "pairs")
     rows = with_neighbor_flags(attrs, pairs)
-    rows = with_neighbor_lists(rows, pairs)
     rows = rows.withColumn("pre_action", R.recommend_before_samples(
         F.col("any_high_load"), F.col("can_add_carrier"), F.col("indoor"),
         F.col("freq_id"), F.col("scene")))
+    rows = stored(rows, "judged")
+    report("stage1", 100)
 
     # Only cells that reach the sample rules are scanned and clustered.
     need = (rows.filter(F.col("pre_action").isNull()).select(*KEY)
             .filter(F.col("enbid").isNotNull() & F.col("cellid").isNotNull()).distinct())
     labelled = batch_labels(period_samples(mr_raw, need, params.period), params)
+    report("stage2", 100)
     summary = cluster_summary(labelled, KEY).select(*KEY, "n_samples", "n_clusters")
     sites = (site_positions(labelled).groupBy(*KEY)
              .agg(F.array_sort(F.collect_list(F.struct("site_no", "lng", "lat"))).alias("sites")))
@@ -308,7 +316,8 @@ def diagnose(requests: DataFrame, cells: DataFrame, load: DataFrame, mr_raw: Dat
     out = out.withColumn("action", action)
     out = out.withColumn("n_sites", R.site_count(F.col("action"), F.col("n_clusters")))
     out = out.withColumn("sites", F.when(F.col("action").isin(*R.SITE_ACTIONS), F.col("sites")))
-    return out.drop("pre_action", "n_samples")
+    out = out.drop("pre_action", "n_samples")
+    return with_neighbor_lists(out, pairs) if lists else out
 
 
 DIAGNOSIS_COLUMNS = ["file", "row_no", "city", "enbid", "cellid", "cellname", "freq_id", "lng",
@@ -316,17 +325,10 @@ DIAGNOSIS_COLUMNS = ["file", "row_no", "city", "enbid", "cellid", "cellname", "f
                      "action", "n_sites"]
 
 
-def batch_diagnosis(spark: SparkSession, base: str) -> DataFrame:
-    """Diagnose every accepted busy-cell request of the uploads."""
-    out = diagnose(_requests(spark, base), inputs.cells(spark, base),
-                   inputs.cell_load(spark, base), inputs.mr_samples(spark, base))
-    return out.select(*DIAGNOSIS_COLUMNS)
-
-
 def new_site_candidates(spark: SparkSession, base: str) -> DataFrame:
     """One row per proposed new-site position of the batch diagnosis."""
     out = diagnose(_requests(spark, base), inputs.cells(spark, base),
-                   inputs.cell_load(spark, base), inputs.mr_samples(spark, base))
+                   inputs.cell_load(spark, base), inputs.mr_samples(spark, base), lists=False)
     sites = out.filter(F.col("action").isin(*R.SITE_ACTIONS)).select(
         "file", "row_no", "enbid", "cellid", "action", F.explode("sites").alias("s"))
     return sites.select("file", "row_no", "enbid", "cellid", "action",
