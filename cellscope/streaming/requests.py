@@ -2,10 +2,10 @@
 
 Upload rows arrive as files in a folder (one or more uploads per file).
 A file stream feeds ``foreachBatch``: every upload in a micro-batch is
-validated, the accepted ones are diagnosed as separate runs (each with its
-own finish time), their rows are appended to the history in a per-upload
-partition and unseen cells are registered in the catalogue.  Rejected
-uploads are kept with their errors.
+validated, the accepted ones are diagnosed as separate runs (their finish time
+is when their last rows arrived), their rows are appended to the history in a
+per-upload partition and unseen cells are registered in the catalogue.
+Rejected uploads are kept with their errors.
 
 The checkpoint records which input files were processed, so a restart
 resumes where the stream stopped.  ``foreachBatch`` is at-least-once; each
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,9 @@ from cellscope.operators import validation as V
 from cellscope.plans.batch import BatchParams, diagnose
 from cellscope.plans.runner import history_rows
 from cellscope.schemas import REQUEST_ROWS
+from cellscope.session import stored
 from cellscope.sources import sinks
+from cellscope.sources.tables import stream_path
 
 
 def run_id_of(file_col) -> F.Column:
@@ -33,40 +35,53 @@ def run_id_of(file_col) -> F.Column:
     return F.sha2(file_col, 256)
 
 
-def process_uploads(batch: DataFrame, cells: DataFrame, load: DataFrame, mr_raw: DataFrame,
-                    history_target: str, catalog_target: str, errors_target: str,
+def receive(batch: DataFrame, number: int, target: str, now: dt.datetime) -> DataFrame:
+    """Store a micro-batch's rows with their time of arrival, and return all
+    rows so far of the uploads in it.
+
+    An upload cut over two batches is thus whole again in the second.  A batch
+    that is repeated after a stop keeps the rows and time of its first storing.
+    """
+    spark, part = batch.sparkSession, f"{target}/batch={number}"
+    if not sinks.exists(spark, f"{part}/_SUCCESS"):
+        batch.withColumn("received_at", F.lit(now).cast("timestamp_ntz")).write.mode("overwrite").parquet(part)
+    so_far = spark.read.parquet(target).filter(F.col("batch") <= number)
+    names = so_far.filter(F.col("batch") == number).select("file").distinct()
+    rows = so_far.join(names, "file", "left_semi").drop("batch")
+    finish = rows.groupBy("file").agg(F.max("received_at").alias("finish_time"))
+    return rows.drop("received_at").join(finish, "file")
+
+
+def process_uploads(batch: DataFrame, number: int, cells: DataFrame, load: DataFrame, mr_raw: DataFrame,
+                    history_target: str, catalog_target: str, errors_target: str, received_target: str,
                     params: BatchParams = BatchParams(),
                     clock=lambda: dt.datetime.now().replace(microsecond=0)) -> None:
     """Validate and diagnose every upload of a micro-batch, then persist."""
-    batch = batch.checkpoint(eager=True)
-    summary = V.validation_summary(batch).checkpoint(eager=True)
+    uploads = stored(receive(batch, number, received_target, clock()), "uploads")
+    summary = V.validation_summary(uploads)
     summary.filter(F.col("status") != 0).withColumn("run_id", run_id_of(F.col("file"))).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id") \
         .parquet(errors_target)
-    requests = V.accepted_requests(batch)
-    if requests.limit(1).count() == 0:
+    requests = V.accepted_requests(uploads, "finish_time")
+    if requests.isEmpty():
         return
-    finish = clock()
     diagnosed = diagnose(requests, cells, load, mr_raw, params)
-    rows = history_rows(diagnosed, finish, "pending")
-    # Each upload is its own run: row positions restart per file, the run id
-    # names the file, and the upload's arrival orders finish times.
-    first = rows.groupBy("file").agg(F.min("row_index").alias("_first"))
-    uploaded = batch.groupBy("file").agg(F.min("uploaded_at").alias("_uploaded"))
-    order = Window.orderBy("_uploaded", "file")
-    uploaded = uploaded.withColumn("_seq", F.row_number().over(order) - 1)
-    rows = (rows.join(first, "file").join(uploaded, "file")
-            .withColumn("row_index", F.col("row_index") - F.col("_first"))
-            .withColumn("finish_time", F.col("finish_time") + F.make_dt_interval(secs=F.col("_seq")))
-            .withColumn("run_id", run_id_of(F.col("file")))
-            .drop("_first", "_uploaded", "_seq"))
-    rows = rows.checkpoint(eager=True)
+    rows = stored(history_rows(diagnosed, F.col("finish_time"), run_id_of(F.col("file"))), "rows")
+    # Each upload is its own run, so row positions start again in each.
+    first = rows.groupBy("file").agg(F.min("row_index").alias("first"))
+    rows = rows.join(first, "file").withColumn("row_index", F.col("row_index") - F.col("first")).drop("first")
     sinks.append_history(rows, history_target)
     sinks.register_cells(rows, catalog_target)
 
 
+def accepted_history(spark: SparkSession, history_target: str, errors_target: str) -> DataFrame:
+    """Stored runs, but for uploads whose later part turned out faulty."""
+    rejected = spark.read.schema("file string").parquet(errors_target)
+    return sinks.read_history(spark, history_target).join(rejected, "file", "left_anti")
+
+
 def start(spark: SparkSession, source: str, cells: DataFrame, load: DataFrame, mr_raw: DataFrame,
-          history_target: str, catalog_target: str, errors_target: str, checkpoint: str,
+          history_target: str, catalog_target: str, errors_target: str, received_target: str, checkpoint: str,
           params: BatchParams = BatchParams(), files_per_batch: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``source`` (a folder or glob of Parquet upload rows)."""
@@ -76,8 +91,8 @@ def start(spark: SparkSession, source: str, cells: DataFrame, load: DataFrame, m
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        process_uploads(batch, cells, load, mr_raw, history_target, catalog_target,
-                        errors_target, params)
+        process_uploads(batch, epoch_id, cells, load, mr_raw, history_target, catalog_target,
+                        errors_target, received_target, params)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,10 +111,11 @@ def diagnose_request_stream(spark: SparkSession, base: str, root: str | None = N
     from cellscope.plans import inputs
     from cellscope.session import scratch_path
     root = root or scratch_path(spark, "request-stream")
-    q = start(spark, f"{base.rstrip('/')}/request_rows*.parquet", inputs.cells(spark, base),
+    q = start(spark, stream_path(base, "request_rows"), inputs.cells(spark, base),
               inputs.cell_load(spark, base), inputs.mr_samples(spark, base),
-              f"{root}/history", f"{root}/catalog", f"{root}/errors", f"{root}/checkpoint")
+              f"{root}/history", f"{root}/catalog", f"{root}/errors", f"{root}/received",
+              f"{root}/checkpoint")
     q.awaitTermination()
     if not sinks.exists(spark, f"{root}/history"):  # every upload was rejected
         return spark.createDataFrame([], STREAM_SCHEMA)
-    return sinks.read_history(spark, f"{root}/history").select(*STREAM_COLUMNS)
+    return accepted_history(spark, f"{root}/history", f"{root}/errors").select(*STREAM_COLUMNS)

@@ -23,7 +23,7 @@ def test_stream_processes_each_upload_once(spark, tmp_path, small_dir):
     def run():
         q = stream.start(spark, str(src / "*"), cells, inputs.cell_load(spark, small_dir),
                          inputs.mr_samples(spark, small_dir), f"{root}/history", f"{root}/catalog",
-                         f"{root}/errors", f"{root}/ckpt")
+                         f"{root}/errors", f"{root}/received", f"{root}/ckpt")
         q.awaitTermination()
 
     run()
@@ -37,3 +37,23 @@ def test_stream_processes_each_upload_once(spark, tmp_path, small_dir):
     run()  # nothing new: nothing changes
     assert spark.read.parquet(f"{root}/history").count() == n1
     assert os.path.isdir(f"{root}/catalog")
+
+
+def test_upload_in_two_parts_and_a_repeated_batch(spark, tmp_path, small_dir):
+    cells, load = inputs.cells(spark, small_dir), inputs.cell_load(spark, small_dir)
+    key, root = cells.select("enbid", "cellid").first(), str(tmp_path)
+    schema = "file string, uploaded_at timestamp_ntz, header array<string>, row_no bigint, values array<string>"
+
+    def process(number, row_no, hour, enbid=str(key.enbid)):
+        # one made-up row of an upload that arrives in parts
+        row = ("u.xlsx", dt.datetime(2018, 8, 3), HEADER, row_no, ["P", "C", enbid, str(key.cellid), "n"])
+        stream.process_uploads(spark.createDataFrame([row], schema), number, cells, load,
+                               inputs.mr_samples(spark, small_dir), f"{root}/history", f"{root}/catalog",
+                               f"{root}/errors", f"{root}/received", clock=lambda: dt.datetime(2018, 8, 3, hour))
+        rows = stream.accepted_history(spark, f"{root}/history", f"{root}/errors")
+        return {(r.row_no, r.finish_time.hour) for r in rows.collect()}
+
+    assert process(0, 1, 9) == {(1, 9)}
+    assert process(1, 2, 10) == {(1, 10), (2, 10)}
+    assert process(1, 2, 15) == {(1, 10), (2, 10)}  # the same batch again, hours later
+    assert process(2, 3, 16, "abc") == set()  # one faulty key rejects the whole upload
