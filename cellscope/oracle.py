@@ -332,3 +332,16 @@ ORACLE_SQL.update({
         SELECT city, count(*) AS n_cells, count(*) FILTER (again) AS n_repeat_cells,
                count(*) FILTER (again) / count(*) AS repeat_share FROM c GROUP BY city""",
 })
+
+ORACLE_SQL["overshooting_cells"] = f"""
+    WITH p AS (SELECT DISTINCT enbid, lng, lat FROM ({_CELLS}) WHERE lng IS NOT NULL AND lat IS NOT NULL),
+    s AS (SELECT row_number() OVER () AS id, enb_id AS enbid, TRY_CAST(trim(cell_no) AS INTEGER) AS cellid,
+                 longitude AS lng, latitude AS lat
+          FROM mr_samples WHERE regexp_full_match(trim(cell_no), '[+-]?[0-9]+')
+            AND isfinite(longitude) AND longitude > 10 AND isfinite(latitude)),
+    d AS (SELECT s.id, s.enbid, s.cellid, min({_metres("s", "p")}) FILTER (p.enbid = s.enbid) AS own,
+                 min({_metres("s", "p")}) FILTER (p.enbid <> s.enbid) AS other
+          FROM s CROSS JOIN p GROUP BY ALL)
+    SELECT enbid, cellid, count(*) AS n_samples, count(*) FILTER (other < own - 0.001) AS n_overshot,
+           median(own) AS median_m
+    FROM d WHERE own IS NOT NULL AND cellid IS NOT NULL GROUP BY enbid, cellid"""

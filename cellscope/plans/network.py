@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.geo import NEIGHBOR_RADIUS_M, haversine_m
 from cellscope.functions.load import is_high_load
+from cellscope.functions.values import finite_or_null
+from cellscope.operators.nearer import with_nearer_place
 from cellscope.operators.neighbors import neighbor_sources, radius_join
+from cellscope.operators.positions import with_positions
+from cellscope.operators.spread import spread_join
 from cellscope.plans import inputs
+from cellscope.session import stored
+from cellscope.sources.tables import scan_mr
 
 KEY = ["enbid", "cellid"]
 
+# A station must be nearer by more than this to count, so co-sited ones don't.
+CLEARLY_NEARER_M = 0.001
+
 
 def relief_targets(load: DataFrame, cells: DataFrame, radius_m: float = NEIGHBOR_RADIUS_M) -> DataFrame:
     """For each highly loaded cell, the cells of other stations nearby that
@@ -38,3 +47,39 @@ def relief_targets(load: DataFrame, cells: DataFrame, radius_m: float = NEIGHBOR
 def load_balance_targets(spark: SparkSession, base: str) -> DataFrame:
     """Neighbours that can take over load from each highly loaded cell."""
     return relief_targets(inputs.cell_load(spark, base), inputs.cells(spark, base))
+
+
+def overshooting(samples: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per serving cell: its samples, how many of them stand nearer to another
+    station, and the median distance to its own.
+
+    ``samples`` has enbid, cellid, lng and lat.  The median is read off one
+    distributed ordering, so a cell with very many samples is no burden.
+    """
+    places = neighbor_sources(cells).select("enbid", "lng", "lat").distinct()
+    own = places.groupBy("enbid").agg(F.collect_list(F.struct("lng", "lat")).alias("places"))
+    distance = F.array_min(F.transform("places", lambda p: haversine_m(F.col("lng"), F.col("lat"), p.lng, p.lat)))
+    served = stored(spread_join(samples, own, ["enbid"], ["lng", "lat"]).select(
+        *KEY, "lng", "lat", distance.alias("distance_m")), "served")
+
+    reach = served.select(F.col("enbid").alias("owner"), "lng", "lat",
+                          (F.col("distance_m") - CLEARLY_NEARER_M).alias("reach_m"))
+    over = with_nearer_place(reach, places.withColumnRenamed("enbid", "owner")).select(
+        F.col("owner").alias("enbid"), "lng", "lat")
+    n_over = served.join(over, ["enbid", "lng", "lat"], "left_semi").groupBy(*KEY).agg(F.count("*").alias("n_overshot"))
+
+    ranked = with_positions(served.select(*KEY, "distance_m"), [F.col(c) for c in (*KEY, "distance_m")])
+    totals = ranked.groupBy(*KEY).agg(F.count("*").alias("n_samples"), F.min("position").alias("first"))
+    middle = (spread_join(ranked, totals, KEY, ["position"])
+              .filter("position - first in ((n_samples - 1) div 2, n_samples div 2)")
+              .groupBy(*KEY, "n_samples").agg(F.avg("distance_m").alias("median_m")))
+    return middle.join(n_over, KEY, "left").select(
+        *KEY, "n_samples", F.coalesce("n_overshot", F.lit(0)).alias("n_overshot"), "median_m")
+
+
+def overshooting_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Cells that serve users who stand nearer to another base station."""
+    samples = scan_mr(inputs.mr_samples(spark, base), None).withColumns(
+        {c: finite_or_null(c) for c in ("lng", "lat")})
+    samples = samples.filter("enbid is not null and cellid is not null and lng > 10 and lat is not null")
+    return overshooting(samples, inputs.cells(spark, base))
