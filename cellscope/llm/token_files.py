@@ -117,7 +117,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
     Returns (path, documents, tokens) per file, in order.  A task that runs
     again writes a new file; only the listed files count.  An empty table
-    gives no file.  Other columns of ``docs`` are ignored.
+    gives no file.  Rows without a doc_id are left out, as no file could name
+    them.  Other columns of ``docs`` are ignored.
     """
     from cellscope.llm.tokens import cache_of
     bits = max(1, int(max(cache_of(vocabulary).library.get_vocab_size() - 1, end_id)).bit_length())
@@ -141,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             yield pa.RecordBatch.from_pydict({"first": pa.array(first, pa.int64()), "path": [path],
                                               "documents": pa.array([n], pa.int64()), "tokens": pa.array([total], pa.int64())})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").filter("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, "first long, path string, documents long, tokens long").collect()
     return [(f"{folder}/{x.path}", x.documents, x.tokens) for x in sorted(files, key=lambda x: x.first)]
 

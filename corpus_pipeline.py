@@ -3,6 +3,11 @@
 Each stage takes what the one before it kept.  ``run`` stores every result as
 Parquet before the next stage reads it, so a lost executor costs one stage's
 tasks and nothing before them.
+
+Stages accept null and empty texts, empty tables and columns of any other name.
+Rows that repeat a doc_id are one document: they stay or go together.  The
+stages that filter or change documents leave out rows without a doc_id, as
+nothing found in them could be traced back.
 """
 
 from __future__ import annotations
@@ -35,21 +40,21 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     found = contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    return docs.filter("doc_id is not null").join(found, "doc_id", "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with ``MASK`` in place of each credential."""
-    found = find_secrets(docs).filter(F.size("spans") > 0)
-    gap = F.expr(f"""aggregate(spans, struct(0L as at, '' as done), (x, s) -> struct(
+    found = find_secrets(docs).filter(F.size("spans") > 0).distinct()
+    masked = F.expr(f"""aggregate(found.spans, struct(0L as at, '' as done), (x, s) -> struct(
         greatest(x.at, s.stop) as at,
-        if(s.start < x.at, x.done, concat(x.done, substring(text, int(x.at) + 1, int(s.start - x.at)), '{MASK}')) as done),
-        x -> concat(x.done, substring(text, int(x.at) + 1)))""")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(gap)
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                        .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+        if(s.start < x.at, x.done, concat(x.done, substring(docs.text, int(x.at) + 1, int(s.start - x.at)), '{MASK}')) as done),
+        x -> concat(x.done, substring(docs.text, int(x.at) + 1)))""")
+    changed = {"text": masked, "n_chars": F.length(masked).cast(docs.schema["n_chars"].dataType)}
+    rows = docs.filter("doc_id is not null").alias("docs")
+    return rows.join(found.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left").select(
+        *(F.when(F.col("found.doc_id").isNotNull(), changed[c]).otherwise(F.col(f"docs.{c}")).alias(c) if c in changed
+          else F.col(f"docs.`{c}`") for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
