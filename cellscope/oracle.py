@@ -345,3 +345,137 @@ ORACLE_SQL["overshooting_cells"] = f"""
     SELECT enbid, cellid, count(*) AS n_samples, count(*) FILTER (other < own - 0.001) AS n_overshot,
            median(own) AS median_m
     FROM d WHERE own IS NOT NULL AND cellid IS NOT NULL GROUP BY enbid, cellid"""
+
+_HISTORY_ORDER = ", ".join(f"{c} NULLS FIRST" for c in (
+    "finish_time", "row_index", "city", "enbid", "cellid", "cellname", "freq_id", "lng", "lat", "scene", "indoor",
+    "result", "n_cell"))
+_NAMES = "['province', 'city', 'enbid', 'cellid', 'cellname']"
+_DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+
+
+def _value(name: str) -> str:
+    """An upload row's value under a header name; null if the file lacks it."""
+    return f"CASE WHEN list_contains(header, '{name}') THEN \"values\"[list_position(header, '{name}')] END"
+
+
+def _noted(name: str) -> str:
+    """The value with the note that its error gets."""
+    v = _value(name)
+    return f"""CASE WHEN NOT list_contains(header, '{name}') THEN NULL
+                    WHEN coalesce(trim({v}, ' '), '') = '' THEN '(该值不能为空！)'
+                    WHEN NOT regexp_full_match(trim({v}, ' '), {_DECIMAL}) THEN {v} || ' (不合法数据类型！)'
+                    ELSE {v} END AS {name}_text"""
+
+
+def _blank(name: str) -> str:
+    return f"CASE WHEN coalesce(trim({_value(name)}, ' '), '') = '' THEN '{name}' END"
+
+
+def _printable(name: str) -> str:
+    return rf"coalesce(regexp_replace({name}, '[\x00-\x08\x0B\x0C\x0E-\x1F]', '?', 'g'), 'NULL') AS {name}"
+
+
+_FILES = f"""
+  SELECT file, n_rows, list_filter({_NAMES}, lambda c: NOT list_contains(header, c)) AS missing
+  FROM (SELECT file, count(*) AS n_rows, any_value(header) AS header FROM request_rows GROUP BY file)
+"""
+
+ORACLE_SQL.update({
+    "requested_samples": f"""
+        SELECT * FROM ({ORACLE_SQL["scan_mr_period"]}) m
+        WHERE EXISTS (SELECT 1 FROM ({_REQUESTS}) r WHERE r.enbid = m.enbid AND r.cellid = m.cellid)""",
+    "request_point_sets": f"""
+        SELECT r.file, r.row_no, r.enbid, r.cellid, count(m.enbid) AS n_samples,
+               coalesce(list({{'lng': m.lng, 'lat': m.lat}} ORDER BY m.lng, m.lat) FILTER (m.enbid IS NOT NULL), []) AS points
+        FROM ({_REQUESTS}) r LEFT JOIN ({ORACLE_SQL["scan_mr_period"]}) m ON m.enbid = r.enbid AND m.cellid = r.cellid
+        GROUP BY ALL""",
+    "history_in_scope": """
+        SELECT * FROM diagnosis_history
+        WHERE city = (SELECT min(city) FROM diagnosis_history) OR enbid || '_' || cellid = '560000_49'""",
+    "history_batches": f"""
+        WITH p AS (SELECT *, row_number() OVER (ORDER BY {_HISTORY_ORDER}) - 1 AS position, count(*) OVER () AS n
+                   FROM diagnosis_history),
+        s AS (SELECT *, CASE WHEN n <= 10000 THEN n WHEN n <= 100009 THEN 1000 ELSE 10000 END AS size FROM p)
+        SELECT position, CAST(position // size AS INTEGER) AS batch_id, least((position // size + 1) * size, n) AS delivered,
+               finish_time, row_index, enbid, cellid FROM s""",
+    "history_search_page": f"""
+        SELECT * FROM diagnosis_history
+        WHERE (starts_with(CAST(enbid AS VARCHAR), '56') OR coalesce(starts_with(lower(cellname), '56'), false))
+          AND finish_time > TIMESTAMP '2018-07-01 00:00:00' AND finish_time < TIMESTAMP '2018-09-01 00:00:00'
+          AND city IS NOT NULL AND indoor = '否'
+        ORDER BY {_HISTORY_ORDER} LIMIT 100 OFFSET 200""",
+    "history_neighbor_rows": r"""
+        SELECT finish_time, row_index, enbid, cellid, CAST(n ->> 'enbid' AS INTEGER) AS nb_enbid,
+               CAST(n ->> 'cellid' AS INTEGER) AS nb_cellid, CAST(n ->> 'freqID' AS INTEGER) AS nb_freq_id,
+               CAST(replace(n ->> '距离', '米', '') AS DOUBLE) AS distance_m,
+               CAST(n ->> '是否高负荷' AS BOOLEAN) AS is_high_load,
+               CAST(n ->> '同站点是否可扩载频' AS BOOLEAN) AS can_add_carrier,
+               CAST(n ->> 'prb_percent' AS DOUBLE) AS prb_percent
+        FROM (SELECT finish_time, row_index, enbid, cellid,
+                     unnest(CAST(regexp_replace(n_cell, ':\s*NaN', ': null', 'g') AS JSON[])) AS n FROM diagnosis_history)""",
+    "sanitize_export_text": f"""
+        SELECT finish_time, row_index, {", ".join(map(_printable, ("city", "cellname", "scene", "indoor", "result", "n_cell")))}
+        FROM diagnosis_history""",
+    "validate_request_files": f"""
+        SELECT f.file, f.n_rows, f.missing, count(b.file) AS n_errors,
+               coalesce(list(b.row_no ORDER BY b.row_no) FILTER (b.file IS NOT NULL), []) AS error_rows,
+               CAST(len(f.missing) > 0 OR count(b.file) > 0 AS INTEGER) AS status
+        FROM ({_FILES}) f LEFT JOIN ({_BAD_VALUES}) b ON b.file = f.file GROUP BY f.file, f.n_rows, f.missing""",
+    "request_missing_columns": f"SELECT file, missing FROM ({_FILES}) WHERE len(missing) > 0",
+    "request_annotated_errors": f"""
+        SELECT file, row_no, {_noted("enbid")}, {_noted("cellid")} FROM request_rows
+        WHERE file IN (SELECT file FROM ({_BAD_VALUES}))""",
+    "request_valid_rows": f"""
+        SELECT file, row_no, CAST(trim({_value("enbid")}, ' ') AS DOUBLE) AS enbid,
+               CAST(trim({_value("cellid")}, ' ') AS DOUBLE) AS cellid
+        FROM request_rows WHERE regexp_full_match(trim({_value("enbid")}, ' '), {_DECIMAL})
+                            AND regexp_full_match(trim({_value("cellid")}, ' '), {_DECIMAL})""",
+    "request_null_rows": f"""
+        SELECT * FROM (
+          SELECT file, row_no, list_filter([{", ".join(map(_blank, ("province", "city", "enbid", "cellid")))}],
+                                           lambda c: c IS NOT NULL) AS empty_columns FROM request_rows)
+        WHERE len(empty_columns) > 0""",
+    "co_sited_carrier_blocks": f"""
+        SELECT a.file, a.row_no, a.enbid, a.cellid, a.freq_id, p.nb_enbid, p.nb_cellid
+        FROM ({_REQ_ATTRS}) a JOIN ({_pairs(_REQUEST_SOURCES, rounded=True)}) p
+          ON a.enbid = p.enbid AND a.cellid = p.cellid AND a.lng = p.lng AND a.lat = p.lat
+        WHERE p.nb_high_load AND p.distance_m = 0 AND p.nb_freq_id = a.freq_id""",
+    "drilldown_verdicts": f"""
+        SELECT * EXCLUDE (high, blocked),
+               CASE WHEN NOT high THEN 'LOAD_BALANCE' WHEN NOT blocked THEN 'ADD_CARRIER'
+                    WHEN indoor = '是' THEN 'INDOOR_SYSTEM' WHEN freq_id = 5 THEN 'SITE_800M'
+                    ELSE 'SITE_NOT_800M' END AS verdict
+        FROM (SELECT a.file, a.row_no, a.enbid, a.cellid, a.cellname, a.freq_id, a.lng, a.lat, a.scene, a.indoor,
+                     coalesce(bool_or(p.nb_high_load), false) AS high,
+                     coalesce(bool_or(p.nb_high_load AND p.distance_m = 0 AND p.nb_freq_id = a.freq_id), false) AS blocked
+              FROM ({_REQ_ATTRS}) a LEFT JOIN ({_pairs(_REQUEST_SOURCES, rounded=False)}) p
+                ON a.enbid = p.enbid AND a.cellid = p.cellid AND a.lng = p.lng AND a.lat = p.lat
+              GROUP BY ALL)""",
+    "neighbor_lists": f"""
+        SELECT a.file, a.row_no, a.enbid, a.cellid, a.cellname, a.freq_id, a.lng, a.lat, a.scene, a.indoor,
+               coalesce(list(n ORDER BY n.distance_m, n.nb_enbid, n.nb_cellid, n.nb_cellname NULLS FIRST, n.nb_freq_id NULLS FIRST,
+                             n.nb_lng, n.nb_lat, n.is_high_load) FILTER (n IS NOT NULL), []) AS neighbors
+        FROM (SELECT a.*, CASE WHEN p.nb_enbid IS NOT NULL THEN {{
+                'nb_enbid': p.nb_enbid, 'nb_cellid': p.nb_cellid, 'nb_cellname': p.nb_cellname, 'nb_freq_id': p.nb_freq_id,
+                'nb_lng': p.nb_lng, 'nb_lat': p.nb_lat, 'distance_m': p.distance_m,
+                'distance_label': printf('%d.%d米', (CAST(floor(p.distance_m * 100 + 0.5) AS BIGINT) + 5) // 100,
+                                         (CAST(floor(p.distance_m * 100 + 0.5) AS BIGINT) + 5) // 10 % 10),
+                'is_high_load': p.nb_high_load,
+                'can_add_carrier': CASE WHEN p.nb_high_load
+                  THEN NOT coalesce(p.distance_m = 0 AND p.nb_freq_id = a.freq_id, false) END}} END AS n
+              FROM ({_REQ_ATTRS}) a LEFT JOIN ({_pairs(_REQUEST_SOURCES, rounded=True)}) p
+                ON a.enbid = p.enbid AND a.cellid = p.cellid AND a.lng = p.lng AND a.lat = p.lat) a
+        GROUP BY ALL""",
+    "drilldown_cell_stats": f"""
+        WITH k AS (SELECT DISTINCT enbid, cellid FROM cell_catalog),
+        m AS (SELECT enb_id AS enbid, TRY_CAST(trim(cell_no) AS INTEGER) AS cellid, mr_longitude AS lng, mr_latitude AS lat
+              FROM mr_samples WHERE year = 2018 AND month = 8 AND day = 2 AND regexp_full_match(trim(cell_no), '[+-]?[0-9]+')),
+        p AS (SELECT DISTINCT enbid, cellid, lng, lat FROM m WHERE lng IS NOT NULL AND lat IS NOT NULL),
+        n AS ({ORACLE_SQL["neighbor_pairs_exact"]})
+        SELECT enbid, cellid,
+               (SELECT count(*) FROM n WHERE n.enbid = k.enbid AND n.cellid = k.cellid) AS n_neighbors,
+               (SELECT count(*) FROM m WHERE m.enbid = k.enbid AND m.cellid = k.cellid) AS n_raw_samples,
+               (SELECT count(*) FROM p WHERE p.enbid = k.enbid AND p.cellid = k.cellid) AS n_points,
+               (SELECT count(*) FROM p WHERE p.enbid = k.enbid AND p.cellid = k.cellid AND p.lng < 10) AS n_low_lng
+        FROM k""",
+})
