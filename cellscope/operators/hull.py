@@ -3,8 +3,8 @@
 A hull of partial hulls is the full hull, so each group is split into
 bounded chunks by a hash of the position; chunk hulls are computed in
 parallel and their vertices merged per group.  Orientation tests run on
-exact integers (positions scaled by 1e9), so collinear points are dropped
-reliably.
+exact integers, so every point lies inside its hull or on it, and collinear
+points are dropped reliably.
 """
 
 from __future__ import annotations
@@ -23,28 +23,31 @@ from cellscope.operators.spread import spread_join
 # Ship this module's code with the tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCALE = 1_000_000_000
 CHUNK_POINTS = 50_000
 
 
+def exact_integers(values: np.ndarray) -> list[int]:
+    """The values as whole multiples of one power of two, without rounding."""
+    fraction, exponent = np.frexp(values)
+    shift = exponent - exponent.min()
+    return [whole << by for whole, by in zip((fraction * 2.0 ** 53).astype(np.int64).tolist(), shift.tolist())]
+
+
 def monotone_chain(xs: np.ndarray, ys: np.ndarray) -> list[int]:
     """Indices of hull vertices, counter-clockwise from the smallest (x, y)
     point, without repeating the first one and without collinear points."""
     if len(xs) == 0:
         return []
-    ix = np.round(xs * SCALE).astype(object)
-    iy = np.round(ys * SCALE).astype(object)
-    order = sorted(range(len(xs)), key=lambda i: (ix[i], iy[i]))
-    uniq = []
-    for i in order:
-        if not uniq or (ix[uniq[-1]], iy[uniq[-1]]) != (ix[i], iy[i]):
-            uniq.append(i)
+    order = np.lexsort((ys, xs))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(xs[order]) != 0) | (np.diff(ys[order]) != 0)
+    uniq = order[new].tolist()
     if len(uniq) <= 2:
         return uniq
+    ix, iy = exact_integers(xs), exact_integers(ys)
 
     def cross(o, a, b):
-        return ((int(ix[a]) - int(ix[o])) * (int(iy[b]) - int(iy[o]))
-                - (int(iy[a]) - int(iy[o])) * (int(ix[b]) - int(ix[o])))
+        return (ix[a] - ix[o]) * (iy[b] - iy[o]) - (iy[a] - iy[o]) * (ix[b] - ix[o])
 
     lower: list[int] = []
     for i in uniq:

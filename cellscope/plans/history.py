@@ -21,6 +21,7 @@ from cellscope.schemas import HISTORY_COLUMNS
 
 # The facet value that switches a facet filter off.
 ALL = "全部"
+NUMERIC_FACETS = {"freq_id"}
 
 
 def prefix_match(text: str) -> Column:
@@ -65,20 +66,24 @@ def in_scope(selection: list[tuple[str, str]]) -> Column:
     if province:
         cond = cond | F.col("city").isNotNull()
     if cities:
-        cond = cond | F.coalesce(F.col("city").isin(*cities), F.lit(False))
+        cond = cond | F.col("city").isin(*cities)
     if cells:
-        cond = cond | F.coalesce(cell_key("enbid", "cellid").isin(*cells), F.lit(False))
+        cond = cond | cell_key("enbid", "cellid").isin(*cells)
     return cond
 
 
 def match_facets(facets: dict[str, str | None]) -> Column:
     """Equality on each facet column unless its value is ``全部`` or empty.
-    Numeric columns are compared as decimal text; null never matches."""
+    A band is picked by its number; null never matches."""
     cond = F.lit(True)
     for column, value in facets.items():
         if value is None or value == "" or value == ALL:
             continue
-        cond = cond & F.coalesce(F.col(column).cast("string") == F.lit(str(value)), F.lit(False))
+        if column in NUMERIC_FACETS:
+            number = int(value) if str(value).isdecimal() else None
+            cond = cond & (F.col(column) == F.lit(number).cast("int"))
+        else:
+            cond = cond & (F.col(column) == F.lit(value))
     return cond
 
 

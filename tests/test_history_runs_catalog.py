@@ -87,3 +87,10 @@ def test_register_keeps_existing_and_replay_adds_nothing(spark):
     assert rows[(1, 1)].cellname == "old name"
     assert (rows[(2, 2)].city, rows[(2, 2)].cellname) == ("B", "first")
     assert catalog.registered_catalog(results, after).count() == after.count()
+
+
+def test_facets_reach_the_scan(spark, small_dir, capsys):
+    history.history_facet_match(spark, small_dir, {"indoor": "否", "freq_id": "5"}).explain()
+    pushed = capsys.readouterr().out.split("PushedFilters: ")[1]
+    assert "EqualTo(indoor,否)" in pushed and "EqualTo(freq_id,5)" in pushed
+    assert history.history_facet_match(spark, small_dir, {"freq_id": "五"}).count() == 0

@@ -49,3 +49,10 @@ def test_kmeans_single_centre_is_mean(spark):
     assert (r.sub, r.lng, r.lat, r.n_points) == (0, 2.0, 2.0, 3)
     same = kmeans(df.withColumn("k", F.lit(1)), ["g"], "k").collect()[0]
     assert (same.lng, same.lat, same.n_points) == (2.0, 2.0, 3)
+
+
+def test_hull_holds_points_that_differ_in_the_last_bit():
+    from cellscope.operators.hull import monotone_chain
+    x = np.array([102.0, 103.0, 103.0, 102.0, 102.5, np.nextafter(102.0, 0)])
+    y = np.array([23.0, 23.0, 24.0, 24.0, 23.0, 23.5])
+    assert monotone_chain(x, y) == [5, 0, 1, 2, 3]
