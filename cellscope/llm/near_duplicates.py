@@ -8,7 +8,8 @@
    so every link counts, also one that shares no bucket.
 
 Comparisons of whole buckets or groups run in blocks of ``BLOCK`` by ``BLOCK``
-entries, which return sums and one link per entry, never the pairs.
+entries, which return sums and one link per entry, never the pairs.  The links
+returned connect all that the block connects.
 """
 
 from __future__ import annotations
@@ -112,11 +113,23 @@ def alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return out
 
 
+def least_connected(found: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """The least entry that each one is connected with, itself included, by the
+    links that the matrix ``found`` marks."""
+    least = entry
+    while True:
+        near = np.minimum(least, np.where(found, least, np.iinfo(np.int64).max).min(axis=1))
+        if (near == least).all():
+            return least
+        least = near
+
+
 def compare_groups(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Compare all entries of each group (columns key, entry) with each other.
 
     Returns rows of entry, links and partner: the links of one block count the
-    documents alike, copies included; partner is the least of them.
+    documents alike, copies included; partner is the least entry that the
+    block's links connect it with, so that no connection is lost.
     """
     sizes = groups.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = groups.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int"))
@@ -131,8 +144,7 @@ def compare_groups(groups: DataFrame, sets: DataFrame, similarity: float) -> Dat
         if i != j:  # pairs within one block are counted where i = j
             found &= part.own.to_numpy()[:, None] != part.own.to_numpy()
         entry = part.entry.to_numpy()
-        least = np.where(found, entry, np.iinfo(np.int64).max).min(axis=1)
-        out = pd.DataFrame({"entry": entry, "links": found @ part.copies.to_numpy(), "partner": least})
+        out = pd.DataFrame({"entry": entry, "links": found @ part.copies.to_numpy(), "partner": least_connected(found, entry)})
         return out[found.any(axis=1)]
 
     return placed.groupBy("key", "i", "j").applyInPandas(compare, "entry long, links long, partner long")
