@@ -4,18 +4,17 @@ A spaced seed hashes some of the words in a window and ignores the others, at
 fixed places.  A passage with single words replaced still shares seeds with the
 original, because some window has the replaced words at ignored places.  Every
 seed in common says how passage and text lie to each other; the words are then
-compared one by one along the whole passage.
+compared one by one, and the longest stretch in which enough of them agree counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-#: Places of the words that count, in a window of ``SPAN`` words.
+#: Places of the words that count in each kind of window.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
-SPAN = 8
-#: A text is contaminated if so many words agree, and this share of the words
-#: from the first to the last one that agrees.
+#: A text is contaminated if it has a stretch, from one agreeing word to another,
+#: in which so many words agree, and this share of all.
 MIN_WORDS, MIN_SHARE = 10, 0.7
 #: Up to so many benchmark seeds (16 bytes each) are sent to every executor.
 BROADCAST_SEEDS = 1_000_000
@@ -27,23 +26,35 @@ def _words(text: Column) -> Column:
 
 def seeds(table: DataFrame, keep: list[str]) -> DataFrame:
     """Every seed of ``table`` (which has words), with its place."""
-    window = table.filter(F.size("words") >= SPAN).select(
-        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("place"))
-    hashed = [F.xxhash64(F.lit(k), *(F.get("words", F.col("place") + i) for i in mask)) for k, mask in enumerate(MASKS)]
-    return window.select(*keep, "words", "place", F.explode(F.array(*hashed)).alias("seed"))
+    window = table.filter(F.size("words") >= MIN_WORDS).select(
+        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1 - min(m[-1] for m in MASKS))).alias("place"))
+    hashed = [F.when(F.col("place") + mask[-1] < F.size("words"),
+                     F.xxhash64(F.lit(k), *(F.get("words", F.col("place") + i) for i in mask))) for k, mask in enumerate(MASKS)]
+    return window.select(*keep, "words", "place", F.explode(F.array(*hashed)).alias("seed")).filter("seed is not null")
+
+
+def _longest(same: str) -> Column:
+    """Number of agreeing words in the longest stretch that is alike enough, as
+    an array that is empty without one.  ``same`` has the agreeing places."""
+    fits = f"b - a + 1 >= {MIN_SHARE} * (s[b] - s[a] + 1)"
+    ends = f"transform(sequence(a + {MIN_WORDS - 1}, size(s) - 1), b -> if({fits}, b - a + 1, 0))"
+    every = f"array_max(transform(sequence(0, size(s) - {MIN_WORDS}), a -> array_max({ends})))"
+    whole = f"size(s) >= {MIN_SHARE} * (s[size(s) - 1] - s[0] + 1)"
+    return F.expr(f"""filter(transform(filter(array({same}), s -> size(s) >= {MIN_WORDS}),
+        s -> if({whole}, size(s), {every})), n -> n > 0)""")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold a passage of ``benchmark`` (item_id,
     text), or much of it.
 
-    Returns doc_id, item_id, n_matched (words that agree in order), n_words
+    Returns doc_id, item_id, n_matched (agreeing words of the stretch), n_words
     (of the passage) and start (of the passage's first word, in words of the
     document; negative if the document begins later).  Case and white space
-    don't matter.  Null texts and passages under ``SPAN`` words match nothing.
+    don't matter.  Null texts and passages under ``MIN_WORDS`` words match nothing.
     """
     texts = docs.select("doc_id", _words("text").alias("words"))
-    items = (benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= SPAN)
+    items = (benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= MIN_WORDS)
              .groupBy("item").agg(F.array_distinct(F.collect_list("item_id")).alias("item_ids"))
              .withColumn("item_key", F.xxhash64("item")))
     known = seeds(items.select("item_key", F.size("item").alias("n"), F.col("item").alias("words")), ["item_key", "n"]) \
@@ -58,12 +69,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = (seeds(texts, ["doc_id"]).drop("words").join(known, "seed").select(*columns, "n").distinct()
                 .join(texts, "doc_id").withColumn("place", F.col("start")).withColumn("item_place", F.lit(0))
                 .select("doc_id", "item_key", "start", aligned.alias("part")))
-    same = F.expr("filter(transform(part, (w, i) -> if(w = item[i + greatest(-start, 0)], i, null)), i -> i is not null)")
-    return (hits.join(items, "item_key").withColumn("same", same)
-            .withColumn("n_matched", F.size("same"))
-            .filter(F.col("n_matched") >= MIN_WORDS)
-            .filter(F.col("n_matched") >= MIN_SHARE * (F.element_at("same", -1) - F.element_at("same", 1) + 1))
-            .select("doc_id", F.explode("item_ids").alias("item_id"), "n_matched", F.size("item").alias("n_words"), "start")
+    same = "filter(transform(part, (w, i) -> if(w = item[i + greatest(-start, 0)], i, null)), i -> i is not null)"
+    return (hits.join(items, "item_key")
+            .select("doc_id", "item_ids", F.explode(_longest(same)).alias("n_matched"), F.size("item").alias("n_words"), "start")
+            .select("doc_id", F.explode("item_ids").alias("item_id"), "n_matched", "n_words", "start")
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_matched", "n_words", "start")).alias("best"))
             .select("doc_id", "item_id", "best.*"))
