@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-#: Places of the words that count in each kind of window.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
+#: Places of the words that count in each kind of window.  However the replaced
+#: words lie, a stretch that is long and alike enough holds one of these.
+MASKS = ((0, 1, 3, 4, 5), (0, 1, 3, 8, 9), (0, 1, 4, 6, 7), (0, 1, 6, 8, 11), (0, 2, 6, 9, 10), (0, 8, 9, 10, 11))
 #: A text is contaminated if it has a stretch, from one agreeing word to another,
 #: in which so many words agree, and this share of all.
 MIN_WORDS, MIN_SHARE = 10, 0.7
