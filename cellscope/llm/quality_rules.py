@@ -15,12 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellscope.llm.sampling import bounded_sample
 from cellscope.llm.words import Block, runs, span_hashes, text_blocks, word_bounds
 
 BUCKETS = 1 << 16
-#: Trusted texts that the target multinomial is counted from, at most.
-TRUSTED = 20_000
 #: A text whose mean ratio is below this is explained better by the corpus.
 THRESHOLD = -0.2
 
@@ -147,7 +144,8 @@ def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Judge all documents; trusted are those labelled good and not toxic."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    good = bounded_sample(labels.filter("quality = 1 and toxic = 0").select("doc_id"), "doc_id", TRUSTED)
-    marked = (docs.join(F.broadcast(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # The labels grow with the corpus, so they are never broadcast.
+    marked = (docs.join(good.hint("shuffle_hash"), "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     return apply_rules(docs, log_ratio(ngram_counts(marked)))
