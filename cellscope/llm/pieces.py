@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MARK = "▁"
 #: Words in a table; when it is full, it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Characters of the texts that are segmented together, so that memory doesn't
 #: grow with a batch; a longer text is handled alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 _MARKED_WORD = re.compile(" +[^ ]*")
 
@@ -54,7 +55,7 @@ class PieceTable(dict):
         self.mark_alone = np.array([self.library.piece_to_id(MARK)], np.int32).tobytes()
 
     def _segment(self, texts: list[str]) -> list[bytes]:
-        return [ids.tobytes() for ids in self.library.encode(texts, num_threads=1, return_type="numpy")]
+        return [array("i", ids).tobytes() for ids in self.library.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -70,6 +71,10 @@ class PieceTable(dict):
             self[" "] = self.mark_alone
         return [b"".join(map(self.__getitem__, words)) for words in marked]
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.array(self.library.decode([x or [] for x in ids.to_pylist()]), pa.string())
+
 
 _tables: dict[str, PieceTable] = {}
 
@@ -93,8 +98,9 @@ def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, in
         yield start, len(texts)
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
-    """The piece ids of each row of ``docs`` (doc_id, text): doc_id, ids.
+def encode_texts(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
+    """The piece ids of each row of ``docs`` (doc_id, text): doc_id, ids and, if
+    ``decoded``, the text that :func:`decode_ids` would make of them.
 
     Ids are those of the library without begin and end marks.  Every row gives
     one row, also if its doc_id is null or repeated; a null or empty text has
@@ -108,22 +114,24 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 ids = table.encode(texts[start:stop])
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], pa.ListArray.from_arrays(ends, flat)],
-                                                 ["doc_id", "ids"])
+                columns = {"doc_id": batch["doc_id"][start:stop], "ids": pa.ListArray.from_arrays(ends, flat)}
+                if decoded:
+                    columns["text"] = table.decode(columns["ids"])
+                yield pa.RecordBatch.from_pydict(columns)
 
-    names = docs.select("doc_id", "text")
-    return names.mapInArrow(encode, f"doc_id {names.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``text``, the text that the library makes of ``ids``, to each row of
     ``encoded`` (doc_id, ids); null ids give an empty text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = table_of(model).library
+        table = table_of(model)
         for batch in batches:
-            texts = [library.decode(ids) if ids else "" for ids in (x.as_py() for x in batch["ids"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], table.decode(part["ids"])], ["doc_id", "ids", "text"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
@@ -138,8 +146,7 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of each document's piece ids, and the digest of the
     text decoded from them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    model = default_model()
-    rows = decode_ids(encode_texts(docs, model), model)
+    rows = encode_texts(docs, default_model(), decoded=True)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))

@@ -41,6 +41,8 @@ def test_every_row_comes_back(spark, library, monkeypatch):
     found = pieces.decode_ids(pieces.encode_texts(docs, pieces.default_model()), pieces.default_model()).collect()
     expected = [(k, library.encode(t or ""), library.decode(library.encode(t or "")) if t else "") for k, t, _ in rows]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    at_once = pieces.encode_texts(docs, pieces.default_model(), decoded=True).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, found))
     assert pieces.encode_texts(docs.limit(0), pieces.default_model()).count() == 0
 
 
