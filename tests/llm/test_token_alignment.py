@@ -68,7 +68,7 @@ def test_alignment_equals_the_plain_one(plain):
     for text, row in zip(texts, found):
         groups = plain(text)
         assert row["groups"] == ";".join(",".join(map(str, xs)) + "|" + ",".join(map(str, ys)) for xs, ys in groups), text
-        links = Counter(x << 32 | y for xs, ys in groups for x in xs for y in ys)
+        links = Counter(x << token_alignment.ID_BITS | y for xs, ys in groups for x in xs for y in ys)
         assert dict(zip(row["pairs"], row["times"])) == links and row["n_links"] == links.total()
 
 
