@@ -29,11 +29,15 @@ MARK = 0x31534449544942  # "BITIDS1"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Lowest bit first; the number of ids must be a multiple of 8."""
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     wide = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(wide[:, :bits].reshape(-1), bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int) -> np.ndarray:
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f"<u{bits // 8}").astype("<u4")
     flat = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little").reshape(-1, bits)
     wide = np.zeros((len(flat), 32), np.uint8)
     wide[:, :bits] = flat

@@ -10,14 +10,15 @@ from __future__ import annotations
 import os
 from array import array
 
+import numpy as np
 import pyarrow as pa
 
 #: Words whose ids are kept; then the store starts anew.
 KEPT_WORDS = 1_000_000
-
-
-class _SpansUnits(Exception):
-    """White space around a space can make one token of two words' ends."""
+#: New words that the library gets as one text.
+JOINED_WORDS = 500
+#: Texts that are encoded together, so that new words come together.
+TEXTS_AT_ONCE = 200
 
 
 class WordCache(dict):
@@ -25,35 +26,56 @@ class WordCache(dict):
 
     ``path`` names a byte-level vocabulary without an added prefix space.
     The items map each word, with the line feed before it if there is one, to
-    the ids that it has after another word.
+    the ids that it has after another word; or to None if white space around a
+    space can make one token of two words' ends.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
+        names = map(self.library.id_to_token, range(self.library.get_vocab_size()))
+        # Byte-level vocabularies write a space and a line feed as these characters.
+        self.begins = np.array([(name or "")[:1] in ("Ġ", "Ċ") for name in names])
 
-    def plain(self, text: str) -> bytes:
+    def plain(self, texts: list[str]) -> list[bytes]:
         """Ids by the library alone."""
-        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __missing__(self, word: str) -> bytes:
-        bare = word.removeprefix("\n")
-        if not bare or bare[0].isspace() or bare[-1].isspace():
-            raise _SpansUnits
-        if len(self) >= KEPT_WORDS:
+    def learn(self, words: set[str]) -> None:
+        """Add words that the cache lacks."""
+        if len(self) > KEPT_WORDS:
             self.clear()
-        ids = self[word] = self.plain(word if bare is not word else " " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.replace("\n", " \n").split(" ")
-        if not first or first[0].isspace() or first[-1].isspace():
-            return self.plain(text)
-        try:
-            return self.plain(first) + b"".join(map(self.__getitem__, words))
-        except _SpansUnits:
-            return self.plain(text)
+        new = []
+        for word in words.difference(self):
+            bare = word.removeprefix("\n")
+            if bare and not bare[0].isspace() and not bare[-1].isspace():
+                new.append(word)
+            else:
+                self[word] = None
+        # In a row, each word starts at the next token with a space or line feed.
+        runs = [new[k:k + JOINED_WORDS] for k in range(0, len(new), JOINED_WORDS)]
+        units = [[word if word[0] == "\n" else " " + word for word in run] for run in runs]
+        for run, unit, ids in zip(runs, units, self.plain(["".join(u) for u in units])):
+            ends = [*np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")]) * 4, len(ids)]
+            if len(ends) == len(run) + 1:
+                self.update(zip(run, (ids[a:b] for a, b in zip(ends, ends[1:]))))
+            else:
+                self.update(zip(run, self.plain(unit)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        firsts = [words.pop(0) for words in split]
+        self.learn(set().union(*split))
+        out = self.plain(firsts)
+        for k, (first, words) in enumerate(zip(firsts, split)):
+            try:
+                if words and (not first or first[0].isspace() or first[-1].isspace()):
+                    raise TypeError
+                out[k] += b"".join(map(self.__getitem__, words))
+            except TypeError:  # a word without ids of its own
+                out[k] = self.plain([texts[k]])[0]
+        return out
 
 
 _caches: dict[str, WordCache] = {}
@@ -70,9 +92,8 @@ def cache_of(path: str) -> WordCache:
 def encode_column(column: pa.Array, path: str):
     """Ids of each text of an Arrow column, one after the other; null: none."""
     cache = cache_of(path)
-    for value in column:
-        text = value.as_py()
-        yield cache.encode(text) if text else b""
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        yield from cache.encode([t or "" for t in column[start:start + TEXTS_AT_ONCE].to_pylist()])
 
 
 def default_vocabulary() -> str:
