@@ -53,6 +53,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (of the passage) and start (of the passage's first word, in words of the
     document; negative if the document begins later).  Case and white space
     don't matter.  Null texts and passages under ``MIN_WORDS`` words match nothing.
+    Rows with one doc_id count as one document, as do those without any.
     """
     texts = docs.select("doc_id", _words("text").alias("words"))
     items = (benchmark.select("item_id", _words("text").alias("item")).filter(F.size("item") >= MIN_WORDS)
@@ -67,8 +68,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = seeds(texts, ["doc_id"]).join(F.broadcast(known), "seed").select(*columns, aligned.alias("part"))
         hits = hits.groupBy("doc_id", "item_key", "start").agg(F.first("part").alias("part"))
     else:
-        hits = (seeds(texts, ["doc_id"]).drop("words").join(known, "seed").select(*columns, "n").distinct()
-                .join(texts, "doc_id").withColumn("place", F.col("start")).withColumn("item_place", F.lit(0))
+        # Texts find their hits again by their words, as rows may lack a doc_id.
+        texts = texts.withColumn("text_key", F.xxhash64("words"))
+        hits = (seeds(texts, ["text_key"]).drop("words").join(known, "seed").select("text_key", *columns[1:], "n").distinct()
+                .join(texts, "text_key").withColumn("place", F.col("start")).withColumn("item_place", F.lit(0))
                 .select("doc_id", "item_key", "start", aligned.alias("part")))
     same = "filter(transform(part, (w, i) -> if(w = item[i + greatest(-start, 0)], i, null)), i -> i is not null)"
     return (hits.join(items, "item_key")

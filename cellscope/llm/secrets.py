@@ -10,6 +10,7 @@ characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,8 +57,19 @@ def parts_of(text: str) -> list[tuple[int, int, int, str]]:
     if b"://" in data:
         found += [(m.start(), -1, m.end(), "endpoint") for m in _ENDPOINT.finditer(data)]
     # A weak candidate inside a certain one is the same thing.
-    sure = [(a, b) for a, rank, b, _ in found if 0 <= rank < 3]
-    found = sorted({x for x in found if not 3 <= x[1] or not any(a < x[2] and x[0] < b for a, b in sure)})
+    starts, stops = [], []
+    for a, b in sorted((a, b) for a, rank, b, _ in found if 0 <= rank < 3):
+        if stops and a <= stops[-1]:
+            stops[-1] = max(stops[-1], b)
+        else:
+            starts.append(a)
+            stops.append(b)
+
+    def alone(a: int, b: int) -> bool:
+        before = bisect_left(starts, b)
+        return not before or stops[before - 1] <= a
+
+    found = sorted({x for x in found if x[1] < 3 or alone(x[0], x[2])})
     if data.isascii():
         return found
     out, at, chars = {}, 0, 0

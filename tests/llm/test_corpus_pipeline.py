@@ -36,31 +36,45 @@ def tables(spark, tmp_path_factory, prose):
 
 
 def ids(df):
-    return sorted(r.doc_id for r in df.select("doc_id").collect())
+    return sorted((r.doc_id for r in df.select("doc_id").collect()), key=lambda k: k or 0)
 
 
 def test_without_labels_every_document_stays(spark, docs, tables):
     kept = pipeline.good_quality(spark, docs, tables)
-    assert kept.schema == docs.schema and ids(kept) == [1, 2, 3, 4, 5, 5, 6, 7]
+    assert kept.schema == docs.schema and ids(kept) == [None, 1, 2, 3, 4, 5, 5, 6, 7]
 
 
 def test_one_document_of_each_group_stays(spark, docs, tables):
     kept = pipeline.one_of_each(spark, docs, tables)
-    assert kept.schema == docs.schema and ids(kept) == [1, 3, 4, 5, 5, 6]
+    assert kept.schema == docs.schema
+    # 1 and 2 are copies, as are both rows of 5, of which 7 only holds repeats.
+    assert [k for k in ids(kept) if k not in (1, 2, 5, 7)] == [None, 3, 4, 6]
+    assert len([k for k in ids(kept) if k in (1, 2)]) == len([k for k in ids(kept) if k in (5, 7)]) == 1
 
 
 def test_documents_with_benchmark_passages_go(spark, docs, tables):
     kept = pipeline.without_benchmarks(spark, docs, tables)
-    assert kept.schema == docs.schema and ids(kept) == [1, 2, 3, 4, 6]
+    assert kept.schema == docs.schema and ids(kept) == [None, 1, 2, 3, 4, 6]
 
 
 def test_credentials_are_masked_and_nothing_else_changes(spark, docs, tables, prose):
     kept = pipeline.without_secrets(spark, docs, tables)
     assert [(f.name, f.dataType) for f in kept.schema] == [(f.name, f.dataType) for f in docs.schema]
+    assert kept.count() == docs.count()
     rows = {r.doc_id: r for r in kept.collect()}
+    assert rows[None].text == f"é {pipeline.MASK}"
     text = f"é {pipeline.MASK} {prose[2]}"
     assert (rows[6].text, rows[6].n_chars) == (text, len(text))
-    assert {r for r in rows.values() if r.doc_id != 6} == {r for r in docs.collect() if r.doc_id not in (6, None)}
+    assert {r for r in rows.values() if r.doc_id not in (6, None)} == {r for r in docs.collect() if r.doc_id not in (6, None)}
+
+
+def test_rows_of_one_doc_id_lose_their_own_credentials(spark, tables):
+    # Credentials invented for the test.
+    texts = ["password = abcdefghijklmnop", "a longer text, then token: 0123456789abcdefg", "nothing", "nothing"]
+    docs = spark.createDataFrame([(1, t, len(t)) for t in texts], "doc_id long, text string, n_chars long")
+    kept = pipeline.without_secrets(spark, docs, tables)
+    assert sorted(r.text for r in kept.collect()) == [pipeline.MASK, f"a longer text, then {pipeline.MASK}", "nothing", "nothing"]
+    assert pipeline.one_of_each(spark, docs, tables).count() == 3
 
 
 @pytest.mark.parametrize("stage", [f for _, f in pipeline.STAGES])
