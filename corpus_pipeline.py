@@ -5,9 +5,10 @@ Parquet before the next stage reads it, so a lost executor costs one stage's
 tasks and nothing before them.
 
 Stages accept null and empty texts, empty tables and columns of any other name.
-Rows that repeat a doc_id are one document: they stay or go together.  The
-stages that filter or change documents leave out rows without a doc_id, as
-nothing found in them could be traced back.
+Each row is a document of its own, also if it has no doc_id or one that other
+rows have with other texts: a stage tells rows apart by a 64-bit hash of doc_id
+and text.  Rows equal in both are copies, of which the search for near
+duplicates keeps one.
 """
 
 from __future__ import annotations
@@ -24,37 +25,47 @@ from cellscope.session import stored
 MASK = "[removed]"
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` in a column ``row``, with its text and, as doc_id,
+    the key that tells it apart."""
+    parts = [x for c in ("doc_id", "text") for x in (F.col(c), F.col(c).isNull())]
+    return docs.select(F.xxhash64(*parts).alias("doc_id"), "text", F.struct("*").alias("row"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the classifier finds as likely good as not, or better."""
     network = fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    kept = score_documents(docs, network).filter("score >= 0.5").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = _rows(docs)
+    kept = score_documents(rows, network).filter("score >= 0.5").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates."""
+    rows = _rows(docs)
+    first = near_duplicates(rows).filter("doc_id = class_id").select("doc_id")
+    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id")
-    return docs.filter("doc_id is not null").join(found, "doc_id", "left_anti")
+    rows = _rows(docs)
+    found = contaminated(rows, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id")
+    return rows.join(found, "doc_id", "left_anti").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with ``MASK`` in place of each credential."""
-    found = find_secrets(docs).filter(F.size("spans") > 0).distinct()
-    masked = F.expr(f"""aggregate(found.spans, struct(0L as at, '' as done), (x, s) -> struct(
+    rows = _rows(docs)
+    found = find_secrets(rows).filter(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
+    masked = F.expr(f"""aggregate(spans, struct(0L as at, '' as done), (x, s) -> struct(
         greatest(x.at, s.stop) as at,
-        if(s.start < x.at, x.done, concat(x.done, substring(docs.text, int(x.at) + 1, int(s.start - x.at)), '{MASK}')) as done),
-        x -> concat(x.done, substring(docs.text, int(x.at) + 1)))""")
+        if(s.start < x.at, x.done, concat(x.done, substring(text, int(x.at) + 1, int(s.start - x.at)), '{MASK}')) as done),
+        x -> concat(x.done, substring(text, int(x.at) + 1)))""")
     changed = {"text": masked, "n_chars": F.length(masked).cast(docs.schema["n_chars"].dataType)}
-    rows = docs.filter("doc_id is not null").alias("docs")
-    return rows.join(found.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left").select(
-        *(F.when(F.col("found.doc_id").isNotNull(), changed[c]).otherwise(F.col(f"docs.{c}")).alias(c) if c in changed
-          else F.col(f"docs.`{c}`") for c in docs.columns))
+    return rows.join(found, "doc_id", "left").select(
+        *(F.when(F.col("spans").isNotNull(), changed[c]).otherwise(F.col(f"row.{c}")).alias(c) if c in changed
+          else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
