@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cellscope.operators import validation as V
 from cellscope.plans.batch import BatchParams, diagnose
@@ -39,17 +40,27 @@ def receive(batch: DataFrame, number: int, target: str, now: dt.datetime) -> Dat
     """Store a micro-batch's rows with their time of arrival, and return all
     rows so far of the uploads in it.
 
-    An upload cut over two batches is thus whole again in the second.  A batch
-    that is repeated after a stop keeps the rows and time of its first storing.
+    An upload cut over two batches is thus whole again in the second.  Rows are
+    kept in a folder per upload, so a batch reads those of its own uploads only.
+    A batch that is repeated after a stop keeps the rows and time of its first storing.
     """
-    spark, part = batch.sparkSession, f"{target}/batch={number}"
-    if not sinks.exists(spark, f"{part}/_SUCCESS"):
-        batch.withColumn("received_at", F.lit(now).cast("timestamp_ntz")).write.mode("overwrite").parquet(part)
-    so_far = spark.read.parquet(target).filter(F.col("batch") <= number)
-    names = so_far.filter(F.col("batch") == number).select("file").distinct()
-    rows = so_far.join(names, "file", "left_semi").drop("batch")
-    finish = rows.groupBy("file").agg(F.max("received_at").alias("finish_time"))
-    return rows.drop("received_at").join(finish, "file")
+    spark, done = batch.sparkSession, f"{target}/_batches/{number}"
+    rows = batch.withColumn("upload", run_id_of(F.col("file")))
+    if not sinks.exists(spark, f"{done}/_SUCCESS"):
+        arrived = rows.withColumn("received_at", F.lit(now).cast("timestamp_ntz")).withColumn("batch", F.lit(number).cast("long"))
+        (arrived.repartition("upload").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upload", "batch").parquet(target))
+        # The names of the batch's uploads, written last: the batch is stored.
+        rows.select("upload").distinct().write.mode("overwrite").parquet(done)
+    names = [r.upload for r in spark.read.schema("upload string").parquet(done).collect()]
+    schema = StructType([*REQUEST_ROWS.fields, StructField("received_at", TimestampNTZType()),
+                         StructField("upload", StringType()), StructField("batch", LongType())])
+    if not names:
+        return spark.createDataFrame([], REQUEST_ROWS).withColumn("finish_time", F.lit(now).cast("timestamp_ntz"))
+    so_far = (spark.read.schema(schema).option("basePath", target).parquet(*(f"{target}/upload={n}" for n in names))
+              .filter(F.col("batch") <= number))
+    finish = so_far.groupBy("file").agg(F.max("received_at").alias("finish_time"))
+    return so_far.drop("received_at", "upload", "batch").join(finish, "file")
 
 
 def process_uploads(batch: DataFrame, number: int, cells: DataFrame, load: DataFrame, mr_raw: DataFrame,

@@ -57,3 +57,17 @@ def test_upload_in_two_parts_and_a_repeated_batch(spark, tmp_path, small_dir):
     assert process(1, 2, 10) == {(1, 10), (2, 10)}
     assert process(1, 2, 15) == {(1, 10), (2, 10)}  # the same batch again, hours later
     assert process(2, 3, 16, "abc") == set()  # one faulty key rejects the whole upload
+
+
+def test_a_batch_reads_only_its_own_uploads(spark, tmp_path):
+    # made-up uploads for the test
+    def rows(*names):
+        return spark.createDataFrame([(n, dt.datetime(2018, 8, 3), HEADER, 1, ["P", "C", "1", "1", "n"]) for n in names],
+                                     "file string, uploaded_at timestamp_ntz, header array<string>, row_no bigint, values array<string>")
+
+    stream.receive(rows("a.xlsx", "b.xlsx"), 0, f"{tmp_path}", dt.datetime(2018, 8, 3, 9))
+    got = stream.receive(rows("b.xlsx", "c.xlsx"), 1, f"{tmp_path}", dt.datetime(2018, 8, 3, 10))
+    assert sorted((r.file, r.finish_time.hour) for r in got.collect()) == [("b.xlsx", 10), ("b.xlsx", 10), ("c.xlsx", 10)]
+    a = stream.run_id_of(F.lit("a.xlsx"))
+    assert not [f for f in got.inputFiles() if spark.range(1).select(a.alias("k")).first().k in f]
+    assert stream.receive(rows(), 2, f"{tmp_path}", dt.datetime(2018, 8, 3, 11)).count() == 0
