@@ -33,11 +33,6 @@ def haversine_m(lng1, lat1, lng2, lat2) -> Column:
     return F.asin(F.sqrt(half_turn(lat1, lat2) + across)) * (2 * EARTH_RADIUS_M)
 
 
-def rounded(c, places: int) -> Column:
-    """Round half away from zero to ``places`` decimals."""
-    return F.round(_col(c), places)
-
-
 def distance_label(distance_m) -> Column:
     """Distance text such as ``143.4米``.
 
@@ -131,7 +126,3 @@ def wgs84_to_bd09(lng, lat) -> tuple[Column, Column]:
     """WGS-84 degrees to the BD-09 display datum (published approximation)."""
     g_lng, g_lat = wgs84_to_gcj02(lng, lat)
     return gcj02_to_bd09(g_lng, g_lat)
-
-
-def identity_transform(lng, lat) -> tuple[Column, Column]:
-    return _col(lng), _col(lat)

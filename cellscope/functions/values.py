@@ -75,9 +75,10 @@ def export_safe(c) -> Column:
         F.lit("NULL"))
 
 
-def percent(done, total) -> Column:
-    """Whole percentage, truncated; null when total is zero or null."""
-    return F.floor(F.try_divide(F.lit(100) * _col(done), _col(total))).cast("int")
+def with_links(c) -> Column:
+    """Spreadsheet text in which a line's first web address, with all that
+    follows it in the line, is a link."""
+    return F.regexp_replace(_col(c), r"(?i)https?://[^\n]+", '=HYPERLINK("$0")')
 
 
 def elapsed_seconds(start, now) -> Column:

@@ -89,10 +89,6 @@ def radius_join(sources: DataFrame, candidates: DataFrame, radius_m: float,
     return src.join(cand, ["_band", "_tile"]).drop("_band", "_tile")
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    return cells.distinct()
-
-
 def cells_with_load(cells: DataFrame, load: DataFrame) -> DataFrame:
     """Each distinct cells row with each distinct load row of its key.
 

@@ -112,14 +112,15 @@ def accepted_files(raw: DataFrame) -> DataFrame:
     return validation_summary(raw).filter(F.col("status") == 0).select("file")
 
 
-def accepted_requests(raw: DataFrame, *extra: str) -> DataFrame:
+def accepted_requests(raw: DataFrame, *extra: str, files: DataFrame | None = None) -> DataFrame:
     """Typed busy-cell requests of accepted files, one row per data row, with
-    the columns of ``raw`` named in ``extra``.
+    the columns of ``raw`` named in ``extra``.  ``files`` names the accepted
+    files if they are known already.
 
     Whole decimal keys become INT (``12.0`` gives 12); a fractional key is
     null so that it matches no cell.  Text columns are kept as written.
     """
-    ok = accepted_files(raw)
+    ok = accepted_files(raw) if files is None else files
     rows = raw.join(ok, "file", "left_semi")
     return rows.select(
         "file", "row_no",

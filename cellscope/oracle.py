@@ -478,4 +478,25 @@ ORACLE_SQL.update({
                (SELECT count(*) FROM p WHERE p.enbid = k.enbid AND p.cellid = k.cellid) AS n_points,
                (SELECT count(*) FROM p WHERE p.enbid = k.enbid AND p.cellid = k.cellid AND p.lng < 10) AS n_low_lng
         FROM k""",
+    "export_text_with_links": """
+        SELECT page_id, """ + ", ".join(f"""
+               regexp_replace(regexp_replace(coalesce({c}, 'NULL'), '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]', '?', 'g'),
+                              '(?i)https?://[^\\n]+', '=HYPERLINK("\\0")', 'g') AS {c}""" for c in ("url", "html")) + """
+        FROM pages""",
+    "traffic_map_tiles": f"""
+        WITH high AS (SELECT DISTINCT enbid, cellid FROM ({_LOAD}) WHERE {_HIGH}),
+        located AS (
+          SELECT enb_id AS enbid, TRY_CAST(cell_no AS INTEGER) AS cellid, longitude AS lng, radians(latitude) AS lat
+          FROM mr_samples
+          WHERE enb_id IS NOT NULL AND TRY_CAST(cell_no AS INTEGER) IS NOT NULL
+            AND longitude > 10 AND longitude < 180 AND latitude BETWEEN -85 AND 85),
+        cells AS (
+          SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(2 ** zoom * (lng + 180) / 360) AS INTEGER) AS x,
+                 CAST(floor(2 ** zoom * (1 - asinh(tan(lat)) / pi()) / 2) AS INTEGER) AS y, enbid, cellid, count(*) AS n
+          FROM located, range(10, 18) t(zoom) GROUP BY ALL)
+        SELECT zoom, x, y, CAST(sum(n) AS BIGINT) AS n_samples,
+               CAST(coalesce(sum(n) FILTER (high.enbid IS NOT NULL), 0) AS BIGINT) AS n_high,
+               first(cells.enbid ORDER BY n DESC, cells.enbid, cells.cellid) AS top_enbid,
+               first(cells.cellid ORDER BY n DESC, cells.enbid, cells.cellid) AS top_cellid
+        FROM cells LEFT JOIN high USING (enbid, cellid) GROUP BY zoom, x, y""",
 })

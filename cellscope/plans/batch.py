@@ -26,7 +26,7 @@ from cellscope.operators.spread import spread_join
 from cellscope.plans import inputs
 from cellscope.plans.requests import with_attributes
 from cellscope.session import stored
-from cellscope.sources.tables import scan_mr
+from cellscope.sources.tables import load_cell_load_from, load_cells_from, scan_mr
 
 KEY = ["enbid", "cellid"]
 POS = ["enbid", "cellid", "lng", "lat"]
@@ -343,6 +343,15 @@ def cells_with_load(spark: SparkSession, base: str) -> DataFrame:
         "pdcp_up_flow", "pdcp_down_flow", "prb_percent", "is_high_load")
 
 
+def import_exports(spark: SparkSession, cells_csv: str, load_csv: str, encoding: str = "GBK") -> DataFrame:
+    """The inventory joined with the load counters, from their CSV exports.
+
+    Every inventory row comes with each counters row of its cell, or with null
+    measures; counters of other cells are left out."""
+    cells, load = load_cells_from(spark, cells_csv, encoding), load_cell_load_from(spark, load_csv, encoding)
+    return cells.join(load, KEY, "left")
+
+
 def high_load_cells(spark: SparkSession, base: str) -> DataFrame:
     """Highly loaded cells with the count of distinct high rows and whether
     the inventory knows them."""

@@ -13,11 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.values import cell_key, export_safe
+from cellscope.functions.values import cell_key, export_safe, with_links
 from cellscope.operators import remedy as R
 from cellscope.operators.positions import batch_size, with_positions
 from cellscope.plans import inputs
 from cellscope.schemas import HISTORY_COLUMNS
+from cellscope.sources.tables import read_table
 
 # The facet value that switches a facet filter off.
 ALL = "全部"
@@ -111,9 +112,43 @@ def search(history: DataFrame, filters: SearchFilters) -> DataFrame:
     return history.filter(filters.predicate())
 
 
+#: Up to so many rows are sorted in one place to get a page.
+SORTED_ROWS = 10_000
+
+
+def around_page(matches: DataFrame, limit: int, offset: int) -> tuple[DataFrame, int]:
+    """The part of ``matches`` that holds a page, and how many rows of it come
+    before the page.
+
+    Matches are counted per day, then per run of the days in question, then per
+    thousand rows of those runs, so only rows near the page are read whole.
+    """
+    time, zero = F.col("finish_time"), F.lit(0).cast("long")
+    block = F.floor(F.coalesce("row_index", F.lit(-1)) / 1000)
+    for key in ((F.to_date(time).cast("timestamp_ntz"), zero), (time, zero), (time, block)):
+        before, first, last, skipped = 0, None, None, 0
+        counts = matches.groupBy(key[0].alias("t"), key[1].alias("b")).count().orderBy(F.asc_nulls_first("t"), "b")
+        for found in counts.toLocalIterator():
+            if before <= offset:
+                first, skipped = found, before
+            last, before = found, before + found["count"]
+            if before >= offset + limit:
+                break
+        if first is None or first.t is None:  # rows without a time come first
+            continue
+        low, high = (F.struct(F.lit(str(x.t)).cast("timestamp_ntz"), F.lit(x.b).cast("long")) for x in (first, last))
+        # The plain comparison of times reaches the scan.
+        matches = matches.filter((time >= low["col1"]) & F.struct(*key).between(low, high))
+        offset -= skipped
+    return matches, offset
+
+
 def search_page(history: DataFrame, filters: SearchFilters, limit: int, offset: int) -> DataFrame:
-    """One page of the ordered matches (a bounded top-k)."""
+    """One page of the ordered matches.  However deep it lies, only rows near
+    it are sorted."""
     m = search(history, filters)
+    if offset + limit > SORTED_ROWS:
+        m, offset = around_page(m, limit, offset)
     return m.orderBy(*history_order(m)).offset(offset).limit(limit)
 
 
@@ -254,6 +289,12 @@ def sanitize_export_text(spark: SparkSession, base: str) -> DataFrame:
                       for c in ("city", "cellname", "scene", "indoor", "result", "n_cell")])
 
 
+def export_text_with_links(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses and contents of web pages as spreadsheet text with links."""
+    pages = read_table(spark, base, "pages")
+    return pages.select("page_id", *(with_links(export_safe(F.col(c))).alias(c) for c in ("url", "html")))
+
+
 def export_history_json(spark: SparkSession, base: str,
                         start: dt.datetime = dt.datetime(2018, 8, 1),
                         end: dt.datetime = dt.datetime(2018, 9, 1), out_dir: str | None = None) -> DataFrame:

@@ -83,3 +83,33 @@ def overshooting_cells(spark: SparkSession, base: str) -> DataFrame:
         {c: finite_or_null(c) for c in ("lng", "lat")})
     samples = samples.filter("enbid is not null and cellid is not null and lng > 10 and lat is not null")
     return overshooting(samples, inputs.cells(spark, base))
+
+
+def map_tiles(samples: DataFrame, load: DataFrame, zooms: range = range(10, 18)) -> DataFrame:
+    """Samples (enbid, cellid, lng, lat) per map tile and zoom level.
+
+    A tile has its samples, those served by highly loaded cells, and the cell
+    that serves most.  Samples are counted once, in the smallest tiles; those of
+    other levels are sums of four tiles of the level below.
+    """
+    top, lat = max(zooms), F.radians("lat")
+    x = F.floor(2 ** top * (F.col("lng") + 180) / 360)
+    y = F.floor(2 ** top * (1 - F.asinh(F.tan(lat)) / F.pi()) / 2)
+    high = load.filter(is_high_load()).select(*KEY, F.lit(1).alias("high")).distinct()
+    counts = samples.groupBy(x.alias("x"), y.alias("y"), *KEY).count().join(high, KEY, "left")
+    levels = counts.withColumn("zoom", F.explode(F.array(*map(F.lit, zooms))))
+    levels = levels.withColumns({c: F.expr(f"int(shiftright({c}, {top} - zoom))") for c in "xy"})
+    cells = levels.groupBy("zoom", "x", "y", *KEY).agg(
+        F.sum("count").alias("n"), F.sum(F.col("count") * F.coalesce("high", F.lit(0))).alias("n_high"))
+    most = F.max(F.struct("n", (-F.col("enbid")).alias("e"), (-F.col("cellid")).alias("c")))
+    return cells.groupBy("zoom", "x", "y").agg(
+        F.sum("n").alias("n_samples"), F.sum("n_high").alias("n_high"), most.alias("most")).select(
+        "zoom", "x", "y", "n_samples", "n_high", (-F.col("most.e")).alias("top_enbid"), (-F.col("most.c")).alias("top_cellid"))
+
+
+def traffic_map_tiles(spark: SparkSession, base: str) -> DataFrame:
+    """Where users gather, and how many depend on highly loaded cells, for
+    maps of eight zoom levels."""
+    samples = scan_mr(inputs.mr_samples(spark, base), None).filter(
+        "enbid is not null and cellid is not null and lng > 10 and lng < 180 and lat between -85 and 85")
+    return map_tiles(samples, inputs.cell_load(spark, base))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.values import strip_spaces
-from cellscope.session import scratch_path
+from cellscope.session import scratch_path, stored
 from cellscope.operators import validation as V
 from cellscope.plans import inputs
 
@@ -22,9 +22,20 @@ def with_attributes(requests: DataFrame, cells: DataFrame) -> DataFrame:
     return out.withColumn("cell_found", F.coalesce(F.col("cell_found"), F.lit(False)))
 
 
-def validate_request_files(spark: SparkSession, base: str) -> DataFrame:
-    """Accept or reject each upload file, with its header and key errors."""
-    return V.validation_summary(inputs.request_rows(spark, base))
+def validate_request_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Accept or reject each upload file, with its header and key errors.
+
+    ``root``, by default a fresh folder, gets the typed rows of accepted files in
+    ``accepted``, the rejected files in ``rejected`` and each of their bad
+    values in ``errors``.
+    """
+    raw, root = inputs.request_rows(spark, base), root or scratch_path(spark, "validation")
+    summary = stored(V.validation_summary(raw), "summary")
+    good, bad = summary.filter("status = 0").select("file"), summary.filter("status = 1")
+    V.accepted_requests(raw, files=good).write.mode("overwrite").parquet(f"{root}/accepted")
+    bad.write.mode("overwrite").parquet(f"{root}/rejected")
+    V.invalid_values(raw.join(bad, "file", "left_semi")).write.mode("overwrite").parquet(f"{root}/errors")
+    return summary
 
 
 def accepted_requests(spark: SparkSession, base: str) -> DataFrame:

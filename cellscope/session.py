@@ -9,7 +9,6 @@ laptop or a test) does :func:`ensure_checkpoint_dir` pick a folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +43,6 @@ def build_session(master: str = "local[*]", app_name: str = "cellscope",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "checkpoint folder")
-    return root
-
-
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     """Register the session's checkpoint folder with the SparkContext.
 
@@ -96,16 +83,3 @@ def stored(df: DataFrame, prefix: str = "table") -> DataFrame:
     path = scratch_path(df.sparkSession, prefix)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
+import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -20,11 +21,15 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def open_output(path: str):
-    fs, p = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    parent = p.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    return fs.open_output_stream(p)
+def write_whole(path: str, data: bytes) -> None:
+    """Write a file that appears under its name only when it is complete."""
+    fs, place = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    folder, name = place.rsplit("/", 1)
+    fs.create_dir(folder, recursive=True)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    with fs.open_output_stream(draft) as out:
+        out.write(data)
+    fs.move(draft, place)
 
 
 def csv_bytes(header: list[str], rows) -> bytes:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope import schemas
-from cellscope.functions.load import is_high_load
 from cellscope.functions.values import cell_no_to_int, empty_to_null, finite_or_null
 
 
@@ -61,17 +60,20 @@ def conform_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_cells_from(spark: SparkSession, path: str, fmt: str = "parquet",
-                    encoding: str = "GBK") -> DataFrame:
-    """Read a cell inventory file (Parquet or a GBK/UTF-8 CSV with a header)."""
-    if fmt == "csv":
-        if encoding.upper() not in ("UTF-8", "UTF8"):
-            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-        raw = (spark.read.option("header", True).option("encoding", encoding)
-               .csv(path))
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return conform_cells(raw)
+def read_export(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
+    """A CSV export with a header line, all columns as text.
+
+    Quoted fields may hold commas, line breaks and doubled quotes; spaces at
+    the ends of a field belong to it.
+    """
+    if encoding.upper() not in ("UTF-8", "UTF8"):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    return spark.read.options(header=True, encoding=encoding, multiLine=True, quote='"', escape='"').csv(path)
+
+
+def load_cells_from(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
+    """The cell inventory of a CSV export."""
+    return conform_cells(read_export(spark, path, encoding))
 
 
 def conform_cell_load(raw: DataFrame) -> DataFrame:
@@ -83,19 +85,9 @@ def conform_cell_load(raw: DataFrame) -> DataFrame:
           for c in ("pdcp_up_flow", "pdcp_down_flow", "prb_percent")])
 
 
-def with_high_load(load: DataFrame) -> DataFrame:
-    return load.withColumn("is_high_load", is_high_load())
-
-
-def load_cell_load_from(spark: SparkSession, path: str, fmt: str = "parquet",
-                        encoding: str = "GBK") -> DataFrame:
-    if fmt == "csv":
-        if encoding.upper() not in ("UTF-8", "UTF8"):
-            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-        raw = spark.read.option("header", True).option("encoding", encoding).csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return conform_cell_load(raw)
+def load_cell_load_from(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
+    """The load counters of a CSV export."""
+    return conform_cell_load(read_export(spark, path, encoding))
 
 
 def period_filter(period: schemas.Period) -> Column:
