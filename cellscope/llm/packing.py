@@ -4,10 +4,10 @@ How often each length occurs says all that matters, so the problem is solved
 on that histogram, whose size doesn't depend on the number of documents.  A
 configuration is a multiset of lengths that fits one sequence.  The linear
 program over configurations (cover every length as often as it occurs, with
-the fewest sequences) is solved by multiplicative weights: lengths not yet
-covered gain weight, and a knapsack by dynamic programming finds the
-configuration of the greatest weight.  Whole numbers of its configurations are
-used; what rounding leaves is packed best-fit, longest first, again by counts.
+the fewest sequences) is solved by multiplicative weights: a length's weight
+falls by a factor as it gets covered, and a knapsack by dynamic programming
+finds the configurations of the greatest weight.  Each is used a whole number of
+times; what rounding leaves is packed best-fit, longest first, again by counts.
 """
 
 from __future__ import annotations
@@ -22,53 +22,61 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cellscope.llm.tokens import default_vocabulary, encode_column
 from cellscope.session import stored
 
-#: Configurations that the linear program may use.
-ROUNDS = 250
+#: How much a length's weight falls, as an exponent, until it is covered.
+DECAY = 0.1
+#: Configurations taken from one run of the dynamic program.
+PRICED = 64
 #: Pieces of one length that are numbered by one task.
 NUMBERED = 50_000
 
 
-def best_knapsack(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
-    """How often to take each length so that the total fits ``capacity`` and
-    the value is greatest."""
-    value = np.zeros(capacity + 1)
-    choice = np.full(capacity + 1, -1)
-    for room in range(int(lengths.min()), capacity + 1):
-        fits = int(np.searchsorted(lengths, room, "right"))
-        gain = value[room - lengths[:fits]] + values[:fits]
+def knapsack_choices(lengths: np.ndarray, values: np.ndarray, capacity: int) -> list[int]:
+    """For each room up to ``capacity``, the length (its index) that the most
+    valuable content starts with, or -1 if a smaller room is worth as much."""
+    value, choice = np.zeros(capacity + 1), [-1] * (capacity + 1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
+    for room in range(int(lengths[0]), capacity + 1):
+        gain = value[room - lengths[:fitting[room]]] + values[:fitting[room]]
         best = int(gain.argmax())
-        if gain[best] > value[room - 1]:
+        value[room] = value[room - 1]
+        if gain[best] > value[room]:
             value[room], choice[room] = gain[best], best
-        else:
-            value[room] = value[room - 1]
-    taken, room = np.zeros(len(lengths), np.int64), capacity
-    while room > 0:
-        if choice[room] < 0 or value[room] == value[room - 1]:
-            room -= 1
-            continue
-        taken[choice[room]] += 1
-        room -= int(lengths[choice[room]])
-    return taken
-
-
-def fractional_cover(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                     rounds: int = ROUNDS) -> list[tuple[float, np.ndarray]]:
-    """Configurations with how often the linear program uses each."""
+    return choice
+
+
+def fractional_cover(lengths: np.ndarray, counts: np.ndarray,
+                     capacity: int) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """The linear program's solution: how often each configuration is used,
+    the indexes of its lengths, and how often it has each of them.
+
+    Every length is covered exactly.  Each step covers at least one length to
+    the end, so there are no more configurations than lengths.
+    """
     covered, out = np.zeros(len(lengths)), []
-    for _ in range(rounds):
-        open_ = covered < counts
-        if not open_.any():
-            break
-        # A length's worth is its share of a sequence, raised while it lags.
-        weight = lengths * np.exp(-(covered / counts)) * open_
-        taken = best_knapsack(lengths, weight, capacity)
-        used = taken > 0
-        step = float(((counts - covered)[used] / taken[used]).min())
-        if step < 1:  # a fraction would be rounded away
-            step = 1.0
-        covered += step * taken
-        out.append((step, taken))
-    return out
+    while True:
+        left = np.flatnonzero(covered < counts - 1e-9)
+        if not len(left):
+            return out
+        sizes = lengths[left]
+        choice = knapsack_choices(sizes, sizes * np.exp(-DECAY * covered[left] / counts[left]), capacity)
+        priced = 0
+        for longest in range(len(left) - 1, -1, -1):
+            if covered[left[longest]] >= counts[left[longest]] - 1e-9:
+                continue
+            content, room = [longest], capacity - int(sizes[longest])
+            while room > 0:
+                if choice[room] < 0:
+                    room -= 1
+                else:
+                    content.append(choice[room])
+                    room -= int(sizes[choice[room]])
+            used, taken = np.unique(left[content], return_counts=True)
+            step = float(((counts - covered)[used] / taken).min())
+            if step <= 1e-9 or priced == PRICED:  # the weights are out of date
+                break
+            covered[used] += step * taken
+            out.append((step, used, taken))
+            priced += 1
 
 
 def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
@@ -101,15 +109,12 @@ def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, li
     lengths = np.array(sorted(histogram), np.int64)
     counts = np.array([histogram[x] for x in lengths.tolist()], np.int64)
     left, layout = counts.copy(), []
-    for step, taken in fractional_cover(lengths, counts, capacity):
-        used = taken > 0
-        times = min(int(step), int((left[used] // taken[used]).min()))
+    for step, used, taken in fractional_cover(lengths, counts, capacity):
+        times = min(int(step + 1e-6), int((left[used] // taken).min()))
         if times:
-            left -= times * taken
-            layout.append((times, np.repeat(lengths, taken).tolist()))
-    layout += best_fit(lengths[left > 0], left[left > 0], capacity)
-    plain = best_fit(lengths, counts, capacity)
-    return min(layout, plain, key=lambda x: sum(n for n, _ in x))
+            left[used] -= times * taken
+            layout.append((times, np.repeat(lengths[used], taken).tolist()))
+    return layout + best_fit(lengths[left > 0], left[left > 0], capacity)
 
 
 def pieces_of(docs: DataFrame, capacity: int, vocabulary: str, end_id: int) -> DataFrame:
