@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cellscope.llm.sampling import bounded_sample, remainder
 from cellscope.llm.words import Block, text_blocks
 
 WIDTH, FILTERS, HIDDEN, CELL = 5, 24, 16, 256
-#: Labelled texts of each class that the network learns from, and how many
-#: characters of each it sees, from a place that depends on the doc_id.
-PER_CLASS, EXCERPT = 3000, 2000
+#: Labelled texts of each class that the network learns from, and the chunks of
+#: each.  A text of more chunks gives that many at equal distances from its start
+#: to its end.
+PER_CLASS, CHUNKS = 3000, 32
 
 
 @dataclass
@@ -84,28 +85,37 @@ class Network:
         return 1 / (1 + np.exp(-odds))
 
 
-def excerpts(texts: list[str], labels: list[int], r: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of two cells, how many places of each the filters fit, and the
-    labels.  Of each text a short cut is added, so that the network learns not
-    to take a short text for a monotonous one."""
+def text_chunks(text: str) -> Column:
+    """The bytes of a text column in chunks of two cells, at most ``CHUNKS``.
+    A null text is empty and has one empty chunk."""
+    data = f"encode(coalesce({text}, ''), 'UTF-8')"
+    chunks = f"greatest(1, ceil((octet_length({data}) - {CELL}) / {2 * CELL}))"
+    return F.expr(f"""transform(sequence(0, least({CHUNKS}, {chunks}) - 1), k -> substring(
+        {data}, 1 + {2 * CELL} * int(k * greatest(1, {chunks} / {CHUNKS})), {2 * CELL}))""")
+
+
+def examples(texts: list[list[bytes]], labels: list[int], r: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All chunks, how many places of each the filters fit, and the labels.
+    Of each text a short cut is added, so that the network learns not to take
+    a short text for a monotonous one."""
     chunks, places, marks = [], [], []
     for text, label in zip(texts, labels):
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        short = data[int(r.integers(0, max(1, len(data) - 40))):][:int(r.integers(WIDTH, 250))]
-        for part in (short, *(data[k:k + 2 * CELL] for k in range(0, max(1, len(data) - CELL), 2 * CELL))):
+        some = text[int(r.integers(0, len(text)))]
+        short = some[int(r.integers(0, max(1, len(some) - 40))):][:int(r.integers(WIDTH, 250))]
+        for part in (short, *text):
             if len(part) >= WIDTH:
-                chunks.append(np.pad(part, (0, 2 * CELL + WIDTH - 1 - len(part))))
+                chunks.append(np.pad(np.frombuffer(part, np.uint8), (0, 2 * CELL + WIDTH - 1 - len(part))))
                 places.append(len(part) - WIDTH + 1)
                 marks.append(label)
     return (np.array(chunks, np.uint8).reshape(-1, 2 * CELL + WIDTH - 1), np.array(places), np.array(marks, np.float32))
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 64,
+def train(texts: list[list[bytes]], labels: list[int], epochs: int = 4, batch: int = 64,
           rate: float = 0.01, seed: int = 7) -> Network:
-    """Fit by Adam.  Both classes weigh the same.  Without texts of both, the
+    """Fit to the chunks of each text by Adam.  Both classes weigh the same.  Without texts of both, the
     network answers 0.5 throughout."""
     net, r = Network.fresh(seed), np.random.default_rng(seed)
-    chunks, places, marks = excerpts(texts, labels, r)
+    chunks, places, marks = examples(texts, labels, r)
     if len({*marks.tolist()}) < 2:
         net.outer[:] = 0
         return net
@@ -150,11 +160,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Network:
     labelled = labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = [bounded_sample(labelled.filter(F.col("quality") == k), "doc_id", PER_CLASS) for k in (0, 1)]
     # The chosen ids are few enough to send to every executor.
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("doc_id", F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text"), "quality")
-            .orderBy("doc_id").collect())
-    return train([x.text for x in rows], [x.quality for x in rows])
+            .select("doc_id", text_chunks("text").alias("chunks"), "quality").orderBy("doc_id", "chunks").collect())
+    return train([x.chunks for x in rows], [x.quality for x in rows])
 
 
 def score_documents(docs: DataFrame, network: Network) -> DataFrame:
