@@ -4,14 +4,19 @@ Each word belongs to a class.  The network reads the classes so far and gives
 the next class's probability; the word's probability within its class comes
 from corpus counts.  Their product is the word's probability.
 
-Counts cover all training texts.  The ``HEAD`` most frequent words are sent to
-every task; how often the others occur is joined in afterwards, as their number
-grows with the corpus.  All words outside the head share one class.
+Counts, word classes and the network all come from every training text.  A
+bounded sample only gives them a start: the centres of the topics that word
+classes follow, and a first network.  Each task then trains that network on all
+of its texts, and the mean of their weights is the model.
+
+The ``HEAD`` most frequent words are sent to every task; how often the others
+occur is joined in afterwards, as their number grows with the corpus.  All words
+outside the head share one class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +28,10 @@ from cellscope.llm.words import Block, lower_ascii, span_hashes, text_blocks, wo
 from cellscope.session import stored
 
 HEAD, PRIOR = 1 << 18, 0.1
-#: Texts the network learns from, and characters of each.
+#: Texts that training starts from, and characters of each.
 SAMPLE, EXCERPT = 2500, 4000
+COMMON = 2000  # words that tell topics apart
+RATE = 0.003  # at which tasks train on
 UNITS, TOPICS, SINGLE = 24, 12, 48
 END = 1  # stands for a text's end among word hashes
 
@@ -79,37 +86,84 @@ def head_of(counts: DataFrame, size: int = HEAD) -> tuple[np.ndarray, np.ndarray
     return rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def word_classes(words: np.ndarray, counts: np.ndarray, texts: list[np.ndarray], seed: int = 3) -> np.ndarray:
-    """Class of each head word: the most frequent ones have their own, others
-    go by the topic (a cluster of sample texts) that they are typical of."""
-    r = np.random.default_rng(seed)
-    single = min(SINGLE, len(words))
-    out = np.full(len(words), single + TOPICS)  # not typical of anything
-    ids = [np.searchsorted(words, t) for t in texts]
-    ids = [i[(i < len(words))] [words[i[i < len(words)]] == t[i < len(words)]] for i, t in zip(ids, texts)]
-    common = np.argsort(-counts, kind="stable")[:2000]
-    place = np.full(len(words), -1)
-    place[common] = np.arange(len(common))
-    x = np.zeros((len(ids), len(common)), np.float32)
-    for k, i in enumerate(ids):
-        np.add.at(x[k], place[i][place[i] >= 0], 1)
-    x = np.sqrt(x)
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
-    if len(x):
-        centres = x[r.choice(len(x), TOPICS, replace=len(x) < TOPICS)]
-        for _ in range(15):
-            topic = (x @ centres.T).argmax(axis=1)
-            centres = np.stack([x[topic == k].sum(0) if (topic == k).any() else centres[k] for k in range(TOPICS)])
-            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-6)
-        seen = np.zeros((len(words), TOPICS))
-        for i, k in zip(ids, topic):
-            np.add.at(seen[:, k], i, 1)
-        share = (seen.sum(0) + 1) / (seen.sum() + TOPICS)
-        typical = (seen + 2 * share) / share
-        some = seen.sum(1) > 0
-        out[some] = single + typical[some].argmax(axis=1)
-    out[common[:single]] = np.arange(single)
-    return out
+@dataclass
+class Head:
+    """The most frequent words, in the order of their hash, and their counts."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Index of each word, or -1 if it isn't among these."""
+        if not len(self.words):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, -1)
+
+    def common(self, size: int) -> np.ndarray:
+        return np.argsort(-self.counts, kind="stable")[:size]
+
+
+@dataclass
+class Topics:
+    """Centres of groups of texts by the common words that they use."""
+
+    place: np.ndarray  # of each head word among the common ones, or -1
+    centres: np.ndarray
+
+    @classmethod
+    def of(cls, head: Head, texts: list[np.ndarray], seed: int = 3) -> Topics:
+        common = head.common(COMMON)
+        place = np.full(len(head.words) + 1, -1)  # the last for words outside the head
+        place[common] = np.arange(len(common))
+        topics = cls(place, np.zeros((TOPICS, len(common)), np.float32))
+        if texts:
+            owner, word, use = topics.uses(np.concatenate([head.find(t) for t in texts]),
+                                           np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+            x = np.zeros((len(texts), len(common)), np.float32)
+            x[owner, word] = use
+            x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
+            centres = x[np.random.default_rng(seed).choice(len(x), TOPICS, replace=len(x) < TOPICS)]
+            for _ in range(15):
+                topic = (x @ centres.T).argmax(axis=1)
+                centres = np.stack([x[topic == k].sum(0) if (topic == k).any() else centres[k] for k in range(TOPICS)])
+                centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-6)
+            topics.centres = centres
+        return topics
+
+    def uses(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text with each common word that it has, and the square root of how often."""
+        word = self.place[ids]
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        pairs, n = np.unique((owner * COMMON + word)[word >= 0], return_counts=True)
+        return pairs // COMMON, pairs % COMMON, np.sqrt(n)
+
+    def nearest(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        owner, word, use = self.uses(ids, offsets)
+        return np.stack([np.bincount(owner, use * c[word], len(offsets) - 1) for c in self.centres]).argmax(axis=0)
+
+
+def word_topics(docs: DataFrame, head: Head, topics: Topics) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each head word in ``docs``, and the topic it is most typical of."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(head.words) * TOPICS, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                hashes, offsets = text_words(block)
+                ids = head.find(hashes)
+                keys = ids * TOPICS + np.repeat(topics.nearest(ids, offsets), np.diff(offsets))
+                keys, n = np.unique(keys[ids >= 0], return_counts=True)
+                seen[keys] += n
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array((used // TOPICS).astype(np.int32)), pa.array((used % TOPICS).astype(np.int32)),
+                                          pa.array(seen[used])], ["word", "topic", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "word int, topic int, n long")
+                    .groupBy("word", "topic").agg(F.sum("n").alias("n")), "topics")
+    size = counts.groupBy("topic").agg(F.sum("n").alias("size"))  # a row per topic
+    rows = (counts.join(F.broadcast(size), "topic").groupBy("word")
+            .agg(F.max(F.struct(F.col("n") / F.col("size"), "topic")).getField("topic").alias("topic")).toPandas())
+    return rows["word"].to_numpy(np.int64), rows["topic"].to_numpy(np.int64)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -161,103 +215,145 @@ class Recurrent:
         out[order] = total
         return out
 
-    def train(self, ids: np.ndarray, end: int, passes: int = 3, streams: int = 64, window: int = 24, rate: float = 0.01) -> None:
-        """Backpropagation through windows of a long row of texts; the state,
-        but no gradient, passes from one window to the next."""
-        length = len(ids) // streams
-        if length < 2:
-            return
-        rows = ids[:length * streams].reshape(streams, length)
-        params, u, step = [self.gates, self.state, self.out, self.bias], UNITS, 0
+    def gradients(self, h: np.ndarray, ids: np.ndarray, end: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Mean gradients over a window (a row per stream, a column per place;
+        the last is only predicted) from state ``h``, and the state after it."""
+        streams, places = ids.shape[0], ids.shape[1] - 1
+        past, states = [], []
+        for t in range(places):
+            keep = (ids[:, t] != end)[:, None]  # a new text starts afresh
+            before = h * keep
+            h, *parts = self.step(before, ids[:, t])
+            past.append((keep, before, *parts))
+            states.append(h)
+        now = np.concatenate(states)
+        d = np.exp(self.log_softmax(now))
+        d[np.arange(len(d)), ids[:, 1:].T.ravel()] -= 1
+        d /= len(d)
+        back = (d @ self.out.T).reshape(places, streams, UNITS)
+        later, inputs, inner = np.zeros_like(h), [], []
+        for g, (keep, before, z, r, c, s) in zip(back[::-1], reversed(past)):
+            g = g + later
+            dc = g * (1 - z) * (1 - c * c)
+            dz, dr = g * (before - c) * z * (1 - z), dc * s * r * (1 - r)
+            inputs.append(np.concatenate([dz, dr, dc], 1))
+            inner.append(np.concatenate([dz, dr, dc * r], 1))
+            later = (g * z + inner[-1] @ self.state.T) * keep
+        read = np.eye(len(self.gates), dtype=np.float32)[ids[:, :-1].T[::-1].ravel()]
+        grads = [read.T @ np.concatenate(inputs), np.concatenate([x[1] for x in reversed(past)]).T @ np.concatenate(inner),
+                 now.T @ d, d.sum(0)]
+        return grads, h
+
+    def train(self, rows: Iterable[np.ndarray], end: int, rate: float, total: int | None = None,
+              streams: int = 64, window: int = 24) -> int:
+        """Backpropagation through windows of long rows of texts; the state,
+        but no gradient, passes from one window to the next.  The rate falls
+        to nothing over ``total`` windows, if given.  Returns the words read."""
+        params, step, read = [self.gates, self.state, self.out, self.bias], 0, 0
         slow, fast = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-        total = passes * -(-(length - 1) // window)
-        for _ in range(passes):
-            h = np.zeros((streams, u), np.float32)
+        for ids in rows:
+            beside = max(1, min(streams, len(ids) // window))
+            length = len(ids) // beside
+            ids, h = ids[:length * beside].reshape(beside, length), np.zeros((beside, UNITS), np.float32)
             for start in range(0, length - 1, window):
-                past, grads = [], [np.zeros_like(p) for p in params]
-                for t in range(start, min(start + window, length - 1)):
-                    keep = (rows[:, t] != end)[:, None]  # a new text starts afresh
-                    before = h * keep
-                    h, *parts = self.step(before, rows[:, t])
-                    past.append((t, keep, before, h, parts))
-                later = np.zeros_like(h)
-                for t, keep, before, now, (z, r, c, s) in reversed(past):
-                    d = np.exp(self.log_softmax(now))
-                    d[np.arange(streams), rows[:, t + 1]] -= 1
-                    d /= streams * len(past)
-                    grads[2] += now.T @ d
-                    grads[3] += d.sum(0)
-                    g = d @ self.out.T + later
-                    dc = g * (1 - z) * (1 - c * c)
-                    dz, dr = g * (before - c) * z * (1 - z), dc * s * r * (1 - r)
-                    np.add.at(grads[0], rows[:, t], np.concatenate([dz, dr, dc], 1))
-                    ds = np.concatenate([dz, dr, dc * r], 1)
-                    grads[1] += before.T @ ds
-                    later = (g * z + ds @ self.state.T) * keep
-                step += 1
-                now = rate * (1 - step / (total + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+                part = ids[:, start:start + window + 1]
+                grads, h = self.gradients(h, part, end)
+                step, read = step + 1, read + part[:, 1:].size
+                now = rate * (1 - min(step / (total + 1), 1) if total else 1) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
                 for p, g, m, v in zip(params, grads, slow, fast):
                     m += 0.1 * (g - m)
                     v += 0.001 * (g * g - v)
-                    p -= now * m / (np.sqrt(v) + 1e-8)
+                    p -= (now * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+        return read
+
+    def trained_on(self, docs: DataFrame, class_rows: Callable[[Block], np.ndarray], end: int) -> Recurrent:
+        """Train a copy on all texts of each task and average their weights,
+        each counting by the words that it has read."""
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = Recurrent(*(p.copy() for p in (self.gates, self.state, self.out, self.bias)))
+            read = own.train((class_rows(block) for batch in batches for block in text_blocks(batch["text"])), end,
+                             rate=RATE, streams=256)
+            if read:
+                flat = np.concatenate([p.ravel() for p in (own.gates, own.state, own.out, own.bias)]).astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * read),
+                                                  pa.array(np.full(len(flat), read))], ["at", "total", "words"])
+
+        rows = (docs.select("text").mapInArrow(learn, "at int, total double, words long").groupBy("at")
+                .agg((F.sum("total") / F.sum("words")).alias("mean")).orderBy("at").toPandas())  # a row per weight
+        if not len(rows):
+            return self
+        parts, flat = [], rows["mean"].to_numpy(np.float32)
+        for p in (self.gates, self.state, self.out, self.bias):
+            parts.append(flat[:p.size].reshape(p.shape))
+            flat = flat[p.size:]
+        return Recurrent(*parts)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probability of every text of ``docs`` (a unique doc_id, and text)
-    under a model of ``training`` (the same columns).
+    """Log10 probability of every text of ``docs`` (doc_id and text) under a
+    model of ``training`` (the same columns).
 
     Returns doc_id, n_tokens (words and one end), n_known (those that training
     texts have), train_tokens, base_score (by word frequency alone) and score.
-    A null text is empty and has only its end.
+    A null text is empty and has only its end.  Every row is scored by itself,
+    also if its doc_id is missing or repeated.
     """
     counts = stored(count_words(training), "counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n = head_of(counts)
-    mass = tokens + PRIOR * (distinct + 1)
+    head = Head(*head_of(counts))
+    n, mass = head.counts, tokens + PRIOR * (distinct + 1)
 
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
     rows = bounded_sample(training.select("doc_id", "text"), "doc_id", SAMPLE).select(
-        "doc_id", F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text")).orderBy("doc_id").collect()
+        "doc_id", F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text")).orderBy("doc_id", "text").collect()
     texts = []
     for block in text_blocks(pa.array([x.text for x in rows], pa.string())):
         hashes, offsets = text_words(block)
         texts += np.split(hashes, offsets[1:-1])
 
-    # Classes: those of the head, then the text's end, then all other words.
-    classes = word_classes(words, n, texts)
-    end, rare = SINGLE + TOPICS + 1, SINGLE + TOPICS + 2
-    classes[words == END] = end
-    share = np.bincount(classes, n + PRIOR, rare + 1)
+    # Classes: the most frequent words have their own, others go by topic.  The
+    # text's end and all words outside the head follow.
+    end, rare = SINGLE + TOPICS, SINGLE + TOPICS + 1
+    classes = np.full(len(n) + 1, rare)  # the last for words outside the head
+    if len(n):
+        word, topic = word_topics(training, head, Topics.of(head, texts))
+        classes[word] = SINGLE + topic
+        single = head.common(SINGLE)
+        classes[single] = np.arange(len(single))
+        classes[:-1][head.words == END] = end
+    share = np.bincount(classes[:-1], n + PRIOR, rare + 1)
     share[rare] = max(mass - share.sum(), PRIOR)
-    inside = np.log10((n + PRIOR) / share[classes])
+    inside = np.log10((n + PRIOR) / share[classes[:-1]])
 
-    def look_up(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-        return at, words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+    def class_ids(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.where(hashes == END, end, classes[at])
 
-    def class_ids(at: np.ndarray, known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        ids = np.where(known, classes[at], rare) if len(words) else np.full(len(hashes), rare)
-        return np.where(hashes == END, end, ids)
+    def class_rows(block: Block) -> np.ndarray:
+        hashes, _ = text_words(block)
+        return class_ids(hashes, head.find(hashes))
 
     network = Recurrent.fresh(rare + 1, np.maximum(share, PRIOR) / np.maximum(share, PRIOR).sum())
     if texts:
         row = np.concatenate(texts)
-        network.train(class_ids(*look_up(row), row), end)
+        row = class_ids(row, head.find(row))
+        network.train([row] * 3, end, rate=0.01, total=3 * (len(row) // (64 * 24) + 1))
+        network = network.trained_on(training, class_rows, end)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, offsets, parts = [], [np.zeros(1, np.int64)], []
             for block in text_blocks(batch["text"]):
                 hashes, first = text_words(block)
-                at, known = look_up(hashes)
+                at = head.find(hashes)
+                known = at >= 0
                 owner = np.repeat(np.arange(block.size), np.diff(first))
-                ids.append(class_ids(at, known, hashes).astype(np.int16))
+                ids.append(class_ids(hashes, at).astype(np.int16))
                 offsets.append(first[1:] + offsets[-1][-1])
                 other = np.flatnonzero(~known)
                 n_other = np.bincount(owner[other], minlength=block.size)
-                head = owner[known]
-                base = np.bincount(head, np.log10(n[at[known]] + PRIOR), block.size) if len(head) else np.zeros(block.size)
-                own = np.bincount(head, inside[at[known]], block.size) if len(head) else np.zeros(block.size)
+                inner = owner[known]
+                base = np.bincount(inner, np.log10(n[at[known]] + PRIOR), block.size) if len(inner) else np.zeros(block.size)
+                own = np.bincount(inner, inside[at[known]], block.size) if len(inner) else np.zeros(block.size)
                 parts.append((np.diff(first), np.diff(first) - n_other, base - np.diff(first) * np.log10(mass),
                               own - n_other * np.log10(share[rare]), n_other, hashes[other]))
             if parts:
@@ -268,11 +364,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                                                  ["doc_id", "n_tokens", "n_known", "base", "own", "others"])
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base double, own double, others array<long>"), "scored")
-    others = (scored.select("doc_id", F.explode("others").alias("word")).join(counts, "word", "left")
-              .groupBy("doc_id").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("log_n")))
+        score, "doc_id long, n_tokens long, n_known long, base double, own double, others array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "scored")
+    others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
+              .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("log_n")))
     log_n = F.coalesce("log_n", F.lit(0.0))
-    return scored.drop("others").join(others, "doc_id", "left").select(
+    return scored.drop("others").join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + log_n).alias("base_score"),
         (F.col("own") + log_n).alias("score"))
