@@ -219,28 +219,31 @@ class Recurrent:
         """Mean gradients over a window (a row per stream, a column per place;
         the last is only predicted) from state ``h``, and the state after it."""
         streams, places = ids.shape[0], ids.shape[1] - 1
-        past, states = [], []
+        kept, past, states = (ids[:, :-1] != end).T[:, :, None], [], []  # a new text starts afresh
         for t in range(places):
-            keep = (ids[:, t] != end)[:, None]  # a new text starts afresh
-            before = h * keep
+            before = h * kept[t]
             h, *parts = self.step(before, ids[:, t])
-            past.append((keep, before, *parts))
+            past.append((before, *parts))
             states.append(h)
         now = np.concatenate(states)
         d = np.exp(self.log_softmax(now))
         d[np.arange(len(d)), ids[:, 1:].T.ravel()] -= 1
         d /= len(d)
         back = (d @ self.out.T).reshape(places, streams, UNITS)
-        later, inputs, inner = np.zeros_like(h), [], []
-        for g, (keep, before, z, r, c, s) in zip(back[::-1], reversed(past)):
-            g = g + later
-            dc = g * (1 - z) * (1 - c * c)
-            dz, dr = g * (before - c) * z * (1 - z), dc * s * r * (1 - r)
-            inputs.append(np.concatenate([dz, dr, dc], 1))
-            inner.append(np.concatenate([dz, dr, dc * r], 1))
-            later = (g * z + inner[-1] @ self.state.T) * keep
-        read = np.eye(len(self.gates), dtype=np.float32)[ids[:, :-1].T[::-1].ravel()]
-        grads = [read.T @ np.concatenate(inputs), np.concatenate([x[1] for x in reversed(past)]).T @ np.concatenate(inner),
+        before, z, r, c, s = map(np.stack, zip(*past))
+        to_c, to_z, to_r = (1 - z) * (1 - c * c), (before - c) * z * (1 - z), s * r * (1 - r)
+        later, (inputs, inner) = np.zeros_like(h), np.empty((2, places, streams, 3 * UNITS), h.dtype)
+        for t in range(places - 1, -1, -1):
+            g = back[t] + later
+            dc = g * to_c[t]
+            inputs[t, :, 2 * UNITS:] = dc
+            inner[t, :, :UNITS] = g * to_z[t]
+            inner[t, :, UNITS:2 * UNITS] = dc * to_r[t]
+            inner[t, :, 2 * UNITS:] = dc * r[t]
+            later = (g * z[t] + inner[t] @ self.state.T) * kept[t]
+        inputs[:, :, :2 * UNITS] = inner[:, :, :2 * UNITS]
+        read = np.eye(len(self.gates), dtype=h.dtype)[ids[:, :-1].T.ravel()]
+        grads = [read.T @ inputs.reshape(len(now), -1), before.reshape(now.shape).T @ inner.reshape(len(now), -1),
                  now.T @ d, d.sum(0)]
         return grads, h
 
@@ -336,7 +339,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     if texts:
         row = np.concatenate(texts)
         row = class_ids(row, head.find(row))
-        network.train([row] * 3, end, rate=0.01, total=3 * (len(row) // (64 * 24) + 1))
+        network.train([row], end, rate=0.01, total=len(row) // (64 * 24) + 1)
         network = network.trained_on(training, class_rows, end)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
