@@ -121,7 +121,11 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in all documents, with a digest of those that one pattern
     is enough for."""
     found = find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))
-    count = [F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}")
-             for k, name in enumerate(("assign", "access", "hex"))]
+
+    def number(rank: int):
+        # One parameter only: Spark passes a second one the place in the array.
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+    count = [number(rank).alias(f"n_{name}") for rank, name in enumerate(("assign", "access", "hex"))]
     sure = F.filter("spans", lambda s: s["rank"] < 3)
     return found.select("doc_id", *count, F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))
