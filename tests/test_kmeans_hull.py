@@ -56,3 +56,31 @@ def test_hull_holds_points_that_differ_in_the_last_bit():
     x = np.array([102.0, 103.0, 103.0, 102.0, 102.5, np.nextafter(102.0, 0)])
     y = np.array([23.0, 23.0, 24.0, 24.0, 23.0, 23.5])
     assert monotone_chain(x, y) == [5, 0, 1, 2, 3]
+
+
+def plain_kmeans(points, k):
+    """Centres and sizes of one group, a round at a time; the seeds start at its smallest point."""
+    points = points[np.lexsort((points[:, 1], points[:, 0]))]
+    centres, near, rounds = points[:1], None, 0
+    while len(centres) < k:
+        centres = np.vstack([centres, points[((points[:, None] - centres) ** 2).sum(2).min(1).argmax()]])
+    while True:
+        now = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+        if near is not None and (now == near).all():
+            return sorted((*centres[c], int((now == c).sum())) for c in range(k)), rounds
+        near, rounds = now, rounds + 1
+        centres = np.array([points[now == c].mean(0) for c in range(k)])
+
+
+def test_kmeans_of_a_large_group_takes_few_jobs(spark, monkeypatch):
+    from cellscope.operators import kmeans as module
+    rng = np.random.default_rng(5)
+    points = np.unique(rng.random((20_000, 2)).round(5), axis=0)
+    want, rounds = plain_kmeans(points, 3)
+    assert rounds > 25
+    kept, stored = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name: kept.append(name) or stored(df, name))
+    df = spark.createDataFrame([(1, float(x), float(y)) for x, y in points], "g int, lng double, lat double")
+    got = [(r.lng, r.lat, r.n_points) for r in kmeans(df, ["g"], 3).orderBy("sub").collect()]
+    np.testing.assert_allclose(got, want, atol=1e-9)
+    assert len(kept) < 2 * rounds
