@@ -4,6 +4,7 @@ from cellscope.operators.hull import convex_hulls, monotone_chain
 from cellscope.operators.kmeans import kmeans
 
 import numpy as np
+import pyarrow as pa
 
 
 def test_kmeans_two_pairs(spark):
@@ -58,6 +59,22 @@ def test_hull_holds_points_that_differ_in_the_last_bit():
     assert monotone_chain(x, y) == [5, 0, 1, 2, 3]
 
 
+def test_points_within_many_groups_are_dropped_in_one_call(spark):
+    from cellscope.operators.hull import outer_points
+    rng = np.random.default_rng(3)
+    points = {g: rng.normal(100 + g, 0.01, (60, 2)).round(3) for g in range(200)}
+    hulls = {g: [tuple(p[i]) for i in monotone_chain(p[:, 0], p[:, 1])] for g, p in points.items()}
+    rows = [(g, float(x), float(y)) for g, p in points.items() for x, y in p]
+    g, x, y = zip(*rows)
+    kept = outer_points(pa.table({"g": g, "x": x, "y": y}), ["g"]).to_pylist()
+    assert len(kept) < len(rows) / 2
+    assert {(g, *v) for g, hull in hulls.items() for v in hull} <= {(r["g"], r["x"], r["y"]) for r in kept}
+    got = {}
+    for r in convex_hulls(spark.createDataFrame(rows, "g int, lng double, lat double"), ["g"]).orderBy("g", "vertex_no").collect():
+        got.setdefault(r.g, []).append((r.lng, r.lat))
+    assert got == hulls
+
+
 def plain_kmeans(points, k):
     """Centres and sizes of one group, a round at a time; the seeds start at its smallest point."""
     points = points[np.lexsort((points[:, 1], points[:, 0]))]
