@@ -1,11 +1,11 @@
-"""Points that have another owner's place nearer than a given distance.
+"""Places of other owners that are nearer to a point than a given distance.
 
 Places are put in a tree of boxes in space: each level cuts every edge in four,
 and each box knows the extent and the owners of what it holds.  A point starts
 with the few boxes that its sphere can touch, at the level where boxes are as
-wide as the sphere.  A box fully within the sphere that holds another owner's
-place settles the point without a look at single places; only boxes cut by the
-sphere are opened.  So a point far out at sea costs little even when a whole
+wide as the sphere.  A box that holds another owner's place and lies fully within
+a smaller sphere settles the point without a look at single places; only boxes
+within reach are opened.  So a point far out at sea costs little even when a whole
 city lies within its reach.
 """
 
@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cellscope.functions.geo import EARTH_RADIUS_M, haversine_m
-from cellscope.operators.spread import spread_join
 from cellscope.session import stored
 
 FINEST = 8  # boxes of about 200 m
 AXES = ("x", "y", "z")
-POINT = ["owner", "lng", "lat", "reach_m"]
+POINT = ["owner", "lng", "lat", "reach_m", "sure_m"]
 # Slack for rounding, in earth radii: less than a thousandth of a millimetre.
 SLACK = 1e-13
 
@@ -45,16 +44,24 @@ def _boxes(places: DataFrame, level: int) -> DataFrame:
         F.collect_set(_box(min(level + 1, FINEST))).alias("parts"))
 
 
-def with_nearer_place(points: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct ``owner, lng, lat, reach_m`` of ``points`` for which
+def _chord(metres: str) -> Column:
+    return 2 * F.sin(F.least(F.col(metres) / (2 * EARTH_RADIUS_M), F.lit(1.5707963267948966)))
+
+
+def with_rivals(points: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct ``owner, lng, lat, reach_m, sure_m`` of ``points`` for which
     ``places`` (owner, lng, lat) has one of another owner less than ``reach_m``
-    metres away.  No value may be null."""
+    metres away.  No value may be null.
+
+    ``rivals`` lists all such places (lng, lat).  It is null where one was found less
+    than ``sure_m`` away, as then the others don't matter.
+    """
     places = stored(places.select("owner", "lng", "lat").distinct().withColumns(_on_sphere()), "places")
-    chord = 2 * F.sin(F.least(F.col("reach_m") / (2 * EARTH_RADIUS_M), F.lit(1.5707963267948966)))
     start = F.least(F.greatest(F.floor(-F.log(4.0, "chord")), F.lit(0)), F.lit(FINEST)).cast("int")
     points = stored(points.filter("reach_m > 0").select(*POINT).distinct().withColumns(_on_sphere())
-                    .withColumn("chord", chord).withColumn("level", start), "points")
-    carried = [*POINT, *AXES, "chord"]
+                    .withColumns({"chord": _chord("reach_m"), "sure": _chord("sure_m")})
+                    .withColumn("level", start), "points")
+    carried = [*POINT, *AXES, "chord", "sure"]
 
     def touching(level: int) -> DataFrame:
         """Each point that starts at this level with every box it can touch."""
@@ -71,20 +78,23 @@ def with_nearer_place(points: DataFrame, places: DataFrame) -> DataFrame:
     nearest = squares(lambda p, lo, hi: F.greatest(lo - p, p - hi, F.lit(0.0)))
     farthest = squares(lambda p, lo, hi: F.greatest(p - lo, hi - p))
     first = points.agg(F.min("level")).first()[0]
-    found, still_open = points.select(*POINT).limit(0), None
+    rivals = "array<struct<lng:double,lat:double>>"
+    found, still_open = points.limit(0).select(*POINT, F.lit(None).cast(rivals).alias("rivals")), None
     for level in range(FINEST + 1 if first is None else first, FINEST + 1):
         at = touching(level)
         at = at if still_open is None else at.unionByName(still_open)
-        met = (spread_join(at, _boxes(places, level), ["box"], ["lng", "lat"])
+        met = (at.join(_boxes(places, level), "box")
                .filter("first_owner != owner or last_owner != owner").filter(nearest < F.col("chord") + SLACK))
-        state = stored(met.groupBy(*carried).agg(F.bool_or(farthest < F.col("chord") - SLACK).alias("settled"),
+        state = stored(met.groupBy(*carried).agg(F.bool_or(farthest < F.col("sure") - SLACK).alias("settled"),
                                                  F.flatten(F.collect_list("parts")).alias("parts")), "open")
-        found = found.unionByName(state.filter("settled").select(*POINT))
+        found = found.unionByName(state.filter("settled").select(*POINT, F.lit(None).cast(rivals).alias("rivals")))
         still_open = state.filter("not settled").select(*carried, F.explode("parts").alias("box"))
     if still_open is None:
         return found
     last = places.select(_box(FINEST).alias("box"), F.col("owner").alias("other"),
                          F.col("lng").alias("to_lng"), F.col("lat").alias("to_lat"))
-    near = (spread_join(still_open.select(*POINT, "box"), last, ["box"], ["lng", "lat"])
-            .filter("owner != other").filter(haversine_m("lng", "lat", "to_lng", "to_lat") < F.col("reach_m")))
-    return found.unionByName(near.select(*POINT).distinct())
+    near = (still_open.select(*POINT, "box").join(last, "box").filter("owner != other")
+            .withColumn("metres", haversine_m("lng", "lat", "to_lng", "to_lat")).filter("metres < reach_m"))
+    return found.unionByName(near.groupBy(*POINT).agg(
+        F.when(F.min("metres") >= F.col("sure_m"), F.collect_list(F.struct(
+            F.col("to_lng").alias("lng"), F.col("to_lat").alias("lat")))).alias("rivals")))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.geo import NEIGHBOR_RADIUS_M, haversine_m
+from cellscope.functions.geo import EARTH_RADIUS_M, NEIGHBOR_RADIUS_M, haversine_m
 from cellscope.functions.load import is_high_load
 from cellscope.functions.values import finite_or_null
-from cellscope.operators.nearer import with_nearer_place
+from cellscope.operators.nearer import with_rivals
 from cellscope.operators.neighbors import neighbor_sources, radius_join
 from cellscope.operators.positions import with_positions
-from cellscope.operators.spread import spread_join
 from cellscope.plans import inputs
 from cellscope.session import stored
 from cellscope.sources.tables import scan_mr
@@ -20,6 +21,10 @@ KEY = ["enbid", "cellid"]
 
 # A station must be nearer by more than this to count, so co-sited ones don't.
 CLEARLY_NEARER_M = 0.001
+AREA_DEG = 0.0005  # about 50 m
+WIDER = 4  # small areas along each side of a wide one
+FEW_RIVALS = 8
+MANY_SAMPLES = 500_000  # of one cell
 
 
 def relief_targets(load: DataFrame, cells: DataFrame, radius_m: float = NEIGHBOR_RADIUS_M) -> DataFrame:
@@ -53,28 +58,63 @@ def overshooting(samples: DataFrame, cells: DataFrame) -> DataFrame:
     """Per serving cell: its samples, how many of them stand nearer to another
     station, and the median distance to its own.
 
-    ``samples`` has enbid, cellid, lng and lat.  The median is read off one
-    distributed ordering, so a cell with very many samples is no burden.
+    ``samples`` has enbid, cellid, lng and lat.  Other stations are looked up once for
+    all samples of a station in one small area, so the samples move only to meet them.
     """
     places = neighbor_sources(cells).select("enbid", "lng", "lat").distinct()
     own = places.groupBy("enbid").agg(F.collect_list(F.struct("lng", "lat")).alias("places"))
-    distance = F.array_min(F.transform("places", lambda p: haversine_m(F.col("lng"), F.col("lat"), p.lng, p.lat)))
-    served = stored(spread_join(samples, own, ["enbid"], ["lng", "lat"]).select(
-        *KEY, "lng", "lat", distance.alias("distance_m")), "served")
-
-    reach = served.select(F.col("enbid").alias("owner"), "lng", "lat",
-                          (F.col("distance_m") - CLEARLY_NEARER_M).alias("reach_m"))
-    over = with_nearer_place(reach, places.withColumnRenamed("enbid", "owner")).select(
-        F.col("owner").alias("enbid"), "lng", "lat")
-    n_over = served.join(over, ["enbid", "lng", "lat"], "left_semi").groupBy(*KEY).agg(F.count("*").alias("n_overshot"))
-
-    ranked = with_positions(served.select(*KEY, "distance_m"), [F.col(c) for c in (*KEY, "distance_m")])
-    totals = ranked.groupBy(*KEY).agg(F.count("*").alias("n_samples"), F.min("position").alias("first"))
-    middle = (spread_join(ranked, totals, KEY, ["position"])
-              .filter("position - first in ((n_samples - 1) div 2, n_samples div 2)")
-              .groupBy(*KEY, "n_samples").agg(F.avg("distance_m").alias("median_m")))
-    return middle.join(n_over, KEY, "left").select(
-        *KEY, "n_samples", F.coalesce("n_overshot", F.lit(0)).alias("n_overshot"), "median_m")
+
+    def nearest(name: str) -> Column:
+        return F.array_min(F.transform(name, lambda p: haversine_m(F.col("lng"), F.col("lat"), p.lng, p.lat)))
+
+    area = ["enbid", "area_x", "area_y"]
+
+    def with_stations(areas: DataFrame, step: float, width: float) -> DataFrame:
+        """The station's own places and those of others that may be nearer to a
+        sample; ``all_over`` if one of them is nearer to all samples of the area."""
+        areas = stored(areas.join(own, "enbid").withColumns(
+            {"lng": F.col("area_x") * step, "lat": F.col("area_y") * step}).withColumn("own_m", nearest("places")), "areas")
+        # From a sample to its area's middle; both distances may differ by as much.
+        off = math.radians(width) / math.sqrt(2) * EARTH_RADIUS_M + CLEARLY_NEARER_M
+        areas = areas.withColumns({"owner": F.col("enbid"), "reach_m": F.col("own_m") + 2 * off, "sure_m": F.col("own_m") - 2 * off})
+        rivals = with_rivals(areas, places.withColumnRenamed("enbid", "owner")).withColumn("met", F.lit(True))
+        return stored(areas.join(rivals, ["owner", "lng", "lat", "reach_m", "sure_m"], "left").select(
+            *area, "places", "rivals", (F.col("met").isNotNull() & F.col("rivals").isNull()).alias("all_over")), "stations")
+
+    samples = samples.select(*KEY, "lng", "lat", F.rint(F.col("lng") / AREA_DEG).alias("area_x"),
+                             F.rint(F.col("lat") / AREA_DEG).alias("area_y"))
+    small = stored(samples.select(*area).distinct(), "small")
+    wide = [F.rint(F.col(a) / WIDER).alias(a) for a in area[1:]]
+    known = with_stations(small.select("enbid", *wide).distinct(), WIDER * AREA_DEG, (WIDER + 1) * AREA_DEG)
+    known = small.select("*", *[c.alias(f"wide_{a}") for c, a in zip(wide, area[1:])]).join(
+        known.withColumnsRenamed({a: f"wide_{a}" for a in area[1:]}), ["enbid", "wide_area_x", "wide_area_y"])
+    # Only where stations stand close together are small areas looked up by themselves.
+    many = F.coalesce(F.size("rivals"), F.lit(0)) > FEW_RIVALS
+    areas = known.filter(~many).select(*area, "places", "rivals", "all_over").unionByName(
+        with_stations(known.filter(many).select(*area), AREA_DEG, AREA_DEG))
+    served = stored(samples.join(areas, area).withColumn("distance_m", nearest("places")).select(
+        *KEY, "distance_m", (F.col("all_over") | F.coalesce(
+            nearest("rivals") < F.col("distance_m") - CLEARLY_NEARER_M, F.lit(False))).alias("over")), "served")
+
+    totals = stored(served.groupBy(*KEY).agg(F.count("*").alias("n_samples"), F.count_if("over").alias("n_overshot")), "totals")
+    return totals.join(medians(served, totals), KEY).select(*KEY, "n_samples", "n_overshot", "median_m")
+
+
+def medians(served: DataFrame, totals: DataFrame) -> DataFrame:
+    """Median ``distance_m`` of each cell.  Cells with very many samples are read off
+    one distributed ordering, so that none is a burden to a single task."""
+    large = totals.filter(F.col("n_samples") > MANY_SAMPLES).select(*KEY, "n_samples")
+    middle = "position - first in ((n_samples - 1) div 2, n_samples div 2)"
+    each = Window.partitionBy(*KEY)
+    ranked = (served.join(F.broadcast(large), KEY, "left_anti").select(*KEY, "distance_m")
+              .withColumns({"position": F.row_number().over(each.orderBy("distance_m")), "n_samples": F.count("*").over(each)})
+              .withColumn("first", F.lit(1)).filter(middle))
+    if not large.isEmpty():
+        many = with_positions(served.join(F.broadcast(large), KEY).select(*KEY, "n_samples", "distance_m"),
+                              [F.col(c) for c in (*KEY, "distance_m")])
+        first = many.groupBy(*KEY).agg(F.min("position").alias("first"))
+        ranked = ranked.unionByName(many.join(F.broadcast(first), KEY).filter(middle))
+    return ranked.groupBy(*KEY).agg(F.avg("distance_m").alias("median_m"))
 
 
 def overshooting_cells(spark: SparkSession, base: str) -> DataFrame:
