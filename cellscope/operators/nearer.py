@@ -32,8 +32,13 @@ def _index(value: Column, level) -> Column:
     return F.floor((value + 1) / 2 * F.pow(F.lit(4.0), F.lit(level) if isinstance(level, int) else level))
 
 
+def _number(x: Column, y: Column, z: Column) -> Column:
+    """One number for a box: its place on each axis, up to 4 ** FINEST, takes 17 bits."""
+    return (x * (1 << 17) + y) * (1 << 17) + z
+
+
 def _box(level: int) -> Column:
-    return F.struct(*[_index(F.col(a), level).alias(a) for a in AXES])
+    return _number(*[_index(F.col(a), level) for a in AXES])
 
 
 def _boxes(places: DataFrame, level: int) -> DataFrame:
@@ -70,7 +75,7 @@ def with_rivals(points: DataFrame, places: DataFrame) -> DataFrame:
             # A box is as wide as the sphere, so its ends and middle name every box.
             marks = [_index(F.col(a) + side * (F.col("chord") + SLACK), level) for side in (-1, 0, 1)]
             at = at.withColumn(f"box_{a}", F.explode(F.array_distinct(F.array(*marks))))
-        return at.select(*carried, F.struct(*[F.col(f"box_{a}").alias(a) for a in AXES]).alias("box"))
+        return at.select(*carried, _number(*[F.col(f"box_{a}") for a in AXES]).alias("box"))
 
     def squares(gap) -> Column:
         return F.sqrt(sum((F.pow(gap(F.col(a), F.col(f"lo_{a}"), F.col(f"hi_{a}")), 2) for a in AXES), F.lit(0.0)))
